@@ -419,3 +419,50 @@ def request_signals(spark: SparkSession, folder: str) -> DataFrame:
 
     latest = _latest_features(spark, folder)
     return signals_for(read_table(spark, folder, "run_requests"), latest, models_of(spark, folder))
+
+
+# Training and the whole run
+
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    from barcast.session import scratch_path
+
+    return scratch_path(spark, name)
+
+
+def train_regressor(spark: SparkSession, folder: str, horizon: str = "month") -> DataFrame:
+    from barcast.plans.pipeline import model_frame, modelling_snapshot, store_models
+    from barcast.operators.training import train_horizon
+
+    frame = modelling_snapshot(bars_of(spark, folder))
+    result = train_horizon(frame, horizon)
+    store_models(spark, [result.model], _run_folder(spark, "models"))
+    return model_frame([result.model], spark)
+
+
+def early_stopping_history(spark: SparkSession, folder: str, horizon: str = "month") -> DataFrame:
+    from barcast.plans.pipeline import history_frame, modelling_snapshot
+    from barcast.operators.training import train_horizon
+
+    frame = modelling_snapshot(bars_of(spark, folder))
+    return history_frame(spark, horizon, train_horizon(frame, horizon))
+
+
+def train_horizons(spark: SparkSession, folder: str, horizons: Sequence[str] = DEFAULT_HORIZONS) -> DataFrame:
+    from barcast.plans.pipeline import modelling_snapshot, resolve, store_models, write_csv
+    from barcast.plans.pipeline import train_horizons as train_all
+
+    out = _run_folder(spark, "train_horizons")
+    frame = modelling_snapshot(bars_of(spark, folder))
+    trained = train_all(frame, resolve(horizons))
+    store_models(spark, list(trained.models.values()), f"{out}/models")
+    write_csv(trained.metrics, f"{out}/model_metrics.csv")
+    return spark.read.option("header", True).schema(evaluation_schema().split(", ", 1)[1]).csv(
+        f"{out}/model_metrics.csv"
+    )
+
+
+def forecast_run(spark: SparkSession, folder: str, horizons: Sequence[str] = DEFAULT_HORIZONS) -> DataFrame:
+    from barcast.plans.pipeline import forecast_run as run
+
+    return run(spark, *_raw(spark, folder), _run_folder(spark, "forecast_run"), horizons)
