@@ -109,7 +109,11 @@ def forecast_report(
 
     ``latest`` has one row per ticker with ``ticker, date, close`` and the 41 inputs.
     """
-    scored = with_predictions(latest, models, requested)
+    return forecast_report_from_scored(with_predictions(latest, models, requested), requested)
+
+
+def forecast_report_from_scored(scored: DataFrame, requested: Sequence[str]) -> DataFrame:
+    """The ranked report from rows that already hold ``ticker, date, close`` and ``pred_<h>``."""
     dates = {
         f"target_{h}_date": F.date_format(add_weekdays(F.col("date"), HORIZONS[h]), "yyyy-MM-dd")
         for h in requested

@@ -466,3 +466,36 @@ def forecast_run(spark: SparkSession, folder: str, horizons: Sequence[str] = DEF
     from barcast.plans.pipeline import forecast_run as run
 
     return run(spark, *_raw(spark, folder), _run_folder(spark, "forecast_run"), horizons)
+
+
+# Delivery-driven maintenance
+
+
+def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
+    from barcast.streaming.bar_store import BarStore
+    from barcast.streaming.ingest import upsert_deliveries
+
+    price_files, price_lines = _raw(spark, folder)
+    store = BarStore(spark, _run_folder(spark, "bar_store"))
+    upsert_deliveries(store, price_files, price_lines)
+    return store.bars()
+
+
+def incremental_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Features before the last landing day's deliveries, refreshed for the tickers that day changed."""
+    from barcast.streaming.bar_store import BarStore
+    from barcast.streaming.ingest import refresh_features
+
+    price_files, price_lines = _raw(spark, folder)
+    last_day = price_files.agg(F.max(F.to_date("landed_at")).alias("d")).collect()[0]["d"]
+    root = _run_folder(spark, "incremental_features")
+    store = BarStore(spark, f"{root}/bars")
+    earlier = price_files.where(F.to_date("landed_at") < F.lit(last_day))
+    store.apply(0, earlier, price_lines)
+    before = feat.build_features(store.bars())
+    before.write.mode("overwrite").parquet(f"{root}/features/v=0")
+    touched = store.apply(1, price_files.where(F.to_date("landed_at") == F.lit(last_day)), price_lines)
+    touched.write.mode("overwrite").parquet(f"{root}/recomputed/v=1")
+    refreshed = refresh_features(spark.read.parquet(f"{root}/features/v=0"), store.bars(), touched)
+    refreshed.write.mode("overwrite").parquet(f"{root}/features/v=1")
+    return spark.read.parquet(f"{root}/features/v=1").select(*feat.FEATURE_TABLE_COLUMNS)

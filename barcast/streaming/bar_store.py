@@ -1,0 +1,223 @@
+"""An incrementally maintained bar table fed by file deliveries, batch by batch.
+
+The store keeps every candidate line of each listed path's live version (not only key winners,
+because replacing one path can hand a key to another path's losing candidate), the winning bars,
+the per-path file audit and a log of applied versions. Candidates and bars are partitioned into a
+fixed number of ticker buckets; a batch rewrites only the buckets whose tickers it touches.
+
+Layout under ``root``::
+
+    batches/<id>/candidates/bucket=<k>/   rewritten buckets of this batch
+    batches/<id>/bars/bucket=<k>/
+    batches/<id>/audit/                   audit rows of the paths this batch changed
+    batches/<id>/applied/                 the versions this batch applied
+    commits/batch=<id>/                   commit marker: the buckets this batch rewrote
+
+A batch is visible only once its commit marker is written, so a job that dies mid-batch leaves no
+trace, and re-running the same batch id overwrites its own folders. Versions already applied are
+skipped, so replaying a delivery changes nothing.
+"""
+
+from __future__ import annotations
+
+import os
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barcast.functions.parsing import file_name, is_listed, ticker_of_name
+from barcast.sources.bars import candidates as valid_candidates
+from barcast.sources.bars import keep_first_candidate
+from barcast.sources.deliveries import audit_from, parse_lines, version_status
+
+VERSION_COLUMNS = ("file_id", "path", "landed_at", "size_bytes", "header")
+
+
+def bucket_of(ticker, buckets: int):
+    return F.pmod(F.xxhash64(ticker), F.lit(buckets)).cast("int")
+
+
+def complete_versions(versions: DataFrame, price_lines: DataFrame) -> DataFrame:
+    """Versions whose lines have all arrived: header and lines add up to ``size_bytes``.
+
+    Each line counts its UTF-8 bytes plus one newline; a zero-byte file is complete at once.
+    """
+    got = price_lines.join(versions.select("file_id"), "file_id", "left_semi").groupBy("file_id").agg(
+        F.sum(F.octet_length("text") + 1).alias("line_bytes")
+    )
+    header_bytes = F.when(F.col("header").isNull(), F.lit(0)).otherwise(F.octet_length("header") + 1)
+    total = header_bytes + F.coalesce(F.col("line_bytes"), F.lit(0))
+    return versions.join(got, "file_id", "left").where(total >= F.col("size_bytes")).select(*VERSION_COLUMNS)
+
+
+@dataclass
+class BarStore:
+    spark: SparkSession
+    root: str
+    buckets: int = 64
+
+    # State access
+
+    def _path(self, *parts: str) -> str:
+        return os.path.join(self.root, *[str(p) for p in parts])
+
+    def commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self._path("commits"))
+        except Exception:
+            return None
+
+    def committed_batches(self) -> list[int]:
+        commits = self.commits()
+        if commits is None:
+            return []
+        return sorted({int(r["batch"]) for r in commits.select("batch").distinct().collect()})
+
+    def _bucket_paths(self, table: str) -> list[str]:
+        """Folder of each bucket's latest committed rewrite (one per bucket, so at most ``buckets``)."""
+        commits = self.commits()
+        if commits is None:
+            return []
+        latest = commits.where("bucket >= 0").groupBy("bucket").agg(F.max("batch").alias("batch")).collect()
+        return [self._path("batches", r["batch"], table, f"bucket={r['bucket']}") for r in latest]
+
+    def _read_buckets(self, table: str, schema: str) -> DataFrame:
+        """Every bucket's latest rewrite; the bucket column is derived again from the ticker."""
+        paths = self._bucket_paths(table)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        files_schema = schema.rsplit(", bucket int", 1)[0]
+        df = self.spark.read.schema(files_schema).parquet(*paths)
+        return df.withColumn("bucket", bucket_of(F.col("ticker"), self.buckets))
+
+    def candidates(self) -> DataFrame:
+        return self._read_buckets("candidates", CANDIDATE_SCHEMA)
+
+    def bars(self) -> DataFrame:
+        from barcast.sources.bars import BAR_COLUMNS
+
+        return self._read_buckets("bars", BAR_SCHEMA).select(*BAR_COLUMNS)
+
+    def _union_batches(self, table: str, schema: str) -> DataFrame:
+        batches = self.committed_batches()
+        if not batches:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[self._path("batches", b, table) for b in batches])
+
+    def applied(self) -> DataFrame:
+        return self._union_batches("applied", APPLIED_SCHEMA)
+
+    def audit(self) -> DataFrame:
+        """The audit of the current folder: per listed path, the row of its latest applied version."""
+        rows = self._union_batches("audit", AUDIT_SCHEMA)
+        latest = rows.groupBy("path").agg(F.max(F.struct("landed_at", "file_id", "batch")).alias("k"))
+        return rows.join(
+            latest.select("path", F.col("k.file_id").alias("file_id"), F.col("k.batch").alias("batch")),
+            ["path", "file_id", "batch"],
+        ).select("path", "file_id", "status", "missing_columns", "data_lines", "bars")
+
+    # Applying deliveries
+
+    def apply(self, batch_id: int, versions: DataFrame, price_lines: DataFrame) -> DataFrame:
+        """Apply a batch of delivered versions; returns the tickers whose bars may have changed.
+
+        Versions already applied, and versions whose lines are incomplete, are left out (an
+        incomplete version is applied by a later batch that offers it again once its lines are in).
+        Per path, the latest landed version among the live one and the batch's becomes live.
+        """
+        none = self.spark.createDataFrame([], "ticker string")
+        if batch_id in self.committed_batches():
+            return none
+        versions = versions.select(*VERSION_COLUMNS)
+        applied = self.applied()
+        fresh = complete_versions(versions.join(applied.select("file_id"), "file_id", "left_anti"), price_lines)
+        listed = fresh.where(is_listed(F.col("path")))
+        live = self.audit().select("path", "file_id").join(applied.select("file_id", "landed_at"), "file_id")
+        contenders = listed.select("path", "file_id", "landed_at").unionByName(
+            live.join(listed.select("path").distinct(), "path", "left_semi").select("path", "file_id", "landed_at")
+        )
+        winners = contenders.groupBy("path").agg(F.max(F.struct("landed_at", "file_id")).alias("w")).select(
+            F.col("w.file_id").alias("file_id")
+        )
+        changed = listed.join(winners, "file_id", "left_semi")
+        status = version_status(changed, price_lines).persist()
+        try:
+            lines = parse_lines(status, price_lines)
+            audit = audit_from(status, lines).join(changed.select("file_id", "landed_at"), "file_id")
+            paths = status.select("path", ticker_of_name(file_name(F.col("path"))).alias("ticker"))
+            self._write_batch(batch_id, fresh, audit, lines, paths)
+            return self._touched_tickers(batch_id)
+        finally:
+            status.unpersist()
+
+    def _touched_tickers(self, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(self._path("batches", batch_id, "tickers"))
+
+    def _write_batch(self, batch_id: int, fresh: DataFrame, audit: DataFrame, lines: DataFrame, paths: DataFrame) -> None:
+        base = self._path("batches", batch_id)
+        fresh.select(*VERSION_COLUMNS).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
+            f"{base}/applied"
+        )
+        audit.withColumn("batch", F.lit(batch_id)).select(*AUDIT_COLUMNS).write.mode("overwrite").parquet(
+            f"{base}/audit"
+        )
+        paths.select("ticker").distinct().write.mode("overwrite").parquet(f"{base}/tickers")
+        tickers = self.spark.read.parquet(f"{base}/tickers")
+        touched = sorted(
+            int(r["bucket"])
+            for r in tickers.select(bucket_of(F.col("ticker"), self.buckets).alias("bucket")).distinct().collect()
+        )
+        if touched:
+            changed_paths = paths.select("path").distinct()
+            old = self.candidates().where(F.col("bucket").isin(touched)).join(changed_paths, "path", "left_anti")
+            new = valid_candidates(lines).withColumn("bucket", bucket_of(F.col("ticker"), self.buckets))
+            merged = old.select(*CANDIDATE_COLUMNS).unionByName(new.select(*CANDIDATE_COLUMNS))
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/candidates")
+            written = self.spark.read.parquet(f"{base}/candidates")
+            bars = keep_first_candidate(written).withColumn("bucket", bucket_of(F.col("ticker"), self.buckets))
+            bars.write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/bars")
+            for k in touched:
+                for table, schema in (("candidates", CANDIDATE_SCHEMA), ("bars", BAR_SCHEMA)):
+                    folder = f"{base}/{table}/bucket={k}"
+                    if not _exists(self.spark, folder):
+                        files_schema = schema.rsplit(", bucket int", 1)[0]
+                        self.spark.createDataFrame([], files_schema).write.mode("overwrite").parquet(folder)
+        marker = self.spark.createDataFrame([(k,) for k in touched] or [(-1,)], "bucket int")
+        marker.write.mode("overwrite").parquet(self._path("commits", f"batch={batch_id}"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
+CANDIDATE_COLUMNS = (
+    "line_id", "file_id", "path", "line_no", "ticker", "date",
+    "open", "high", "low", "close", "volume", "openint", "bucket",
+)
+CANDIDATE_SCHEMA = (
+    "line_id bigint, file_id bigint, path string, line_no int, ticker string, date date, open double, "
+    "high double, low double, close double, volume double, openint double, bucket int"
+)
+BAR_SCHEMA = (
+    "ticker string, date date, open double, high double, low double, close double, volume double, "
+    "openint double, path string, line_no int, bucket int"
+)
+AUDIT_COLUMNS = ("path", "file_id", "landed_at", "status", "missing_columns", "data_lines", "bars", "batch")
+AUDIT_SCHEMA = (
+    "path string, file_id bigint, landed_at timestamp, status string, missing_columns array<string>, "
+    "data_lines bigint, bars bigint, batch int"
+)
+APPLIED_SCHEMA = (
+    "file_id bigint, path string, landed_at timestamp, size_bytes bigint, header string, batch int"
+)
+
+
+def delivery_batches(price_files: DataFrame) -> list:
+    """Distinct landing days in order: the natural batches of a replayed delivery log."""
+    days = price_files.select(F.to_date("landed_at").alias("day")).distinct().orderBy("day")
+    return [r["day"] for r in days.collect()]
+
