@@ -19,15 +19,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster names this folder; jobs never choose a machine-local one. When the setting is
-    absent (a local session, as in tests) the caller must set it first, see ``ensure_checkpoint_dir``.
+    The cluster names this folder; jobs never choose a machine-local one on a cluster. Only a
+    local-mode session without the setting (as in tests) gets a fresh temporary folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="barcast-checkpoints-"))
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
