@@ -34,11 +34,19 @@ from barcast.functions.series import (
     by_ticker,
     carried_forward,
     forward_return,
+    full_mean,
+    full_sample_std,
     full_trailing,
     pct_change,
     running_count,
+    running_sum,
 )
 
+# Fixed-point types of the exact running sums: prices and volumes, returns, squared returns.
+PRICE_SUM = "decimal(38,10)"
+RETURN_SUM = "decimal(38,20)"
+SQUARE_SUM = "decimal(38,24)"
+
 EMA_COLUMNS: tuple[str, ...] = ("ema_12", "ema_26", "macd", "macd_signal", "macd_hist")
 
 
@@ -64,6 +72,8 @@ def window_indicators(bars: DataFrame, horizons: dict[str, int] | None = None) -
             t("nc"): running_count(close, w),
             t("nv"): running_count(volume, w),
             t("d"): close - F.lag(close, 1).over(w),
+            t("sc"): running_sum(close, w, PRICE_SUM),
+            t("sv"): running_sum(volume, w, PRICE_SUM),
         }
     )
     d = F.col(t("d"))
@@ -71,10 +81,9 @@ def window_indicators(bars: DataFrame, horizons: dict[str, int] | None = None) -
     cols.update({f"momentum_{n}": pct_change(F.col(t("fc")), w, n) for n in MOMENTUM_LAGS if n not in RETURN_LAGS})
     cols["oc_gap"] = pct_change(F.col(t("fo")), w, 1)
     cols["volume_change"] = pct_change(F.col(t("fv")), w, 1)
-    cols.update({f"ma_{n}": full_trailing(F.avg, close, w, n, F.col(t("nc"))) for n in MA_WINDOWS})
-    cols["volume_ma_20"] = full_trailing(F.avg, volume, w, VOLUME_MA_WINDOW, F.col(t("nv")))
+    cols.update({f"ma_{n}": full_mean(F.col(t("sc")), F.col(t("nc")), w, n) for n in MA_WINDOWS})
+    cols["volume_ma_20"] = full_mean(F.col(t("sv")), F.col(t("nv")), w, VOLUME_MA_WINDOW)
     cols[t("sd20")] = full_trailing(F.stddev_samp, close, w, BOLLINGER_WINDOW, F.col(t("nc")))
-    cols[t("m20")] = full_trailing(F.avg, close, w, BOLLINGER_WINDOW, F.col(t("nc")))
     cols[t("gain")] = F.when(d > 0, d).when(d <= 0, F.lit(0.0))
     cols[t("loss")] = F.when(d < 0, -d).when(d >= 0, F.lit(0.0))
     cols[t("nd")] = running_count(d, w)
@@ -82,18 +91,25 @@ def window_indicators(bars: DataFrame, horizons: dict[str, int] | None = None) -
         cols[f"target_{name}"] = forward_return(close, w, h)
     stage2 = stage1.withColumns(cols)
 
-    stage3 = stage2.withColumn(t("nr"), running_count(F.col("return_1d"), w))
+    r = F.col("return_1d")
+    stage3 = stage2.withColumns(
+        {
+            t("nr"): running_count(r, w),
+            t("s1"): running_sum(r, w, RETURN_SUM),
+            t("s2"): running_sum(r * r, w, SQUARE_SUM),
+        }
+    )
     stage4 = stage3.withColumns(
         {
             **{
-                f"volatility_{n}": full_trailing(F.stddev_samp, F.col("return_1d"), w, n, F.col(t("nr")))
+                f"volatility_{n}": full_sample_std(F.col(t("s1")), F.col(t("s2")), F.col(t("nr")), w, n)
                 for n in MA_WINDOWS
             },
             t("g"): full_trailing(F.avg, F.col(t("gain")), w, RSI_WINDOW, F.col(t("nd"))),
             t("l"): full_trailing(F.avg, F.col(t("loss")), w, RSI_WINDOW, F.col(t("nd"))),
         }
     )
-    m, sd = F.col(t("m20")), F.col(t("sd20"))
+    m, sd = F.col("ma_20"), F.col(t("sd20"))
     lower, upper = m - F.lit(2.0) * sd, m + F.lit(2.0) * sd
     rs = F.try_divide(F.col(t("g")), F.col(t("l")))
     final = stage4.withColumns(
