@@ -243,9 +243,10 @@ def ticker_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def stale_tickers(spark: SparkSession, folder: str) -> DataFrame:
     bars = bars_of(spark, folder)
     last = bars.groupBy("ticker").agg(F.max("date").alias("last_date"))
-    panel = last.agg(F.max("last_date").alias("panel_last_date"))
+    panel_last = bars.agg(F.max("date")).first()[0]
     return (
-        last.join(F.broadcast(panel), F.col("last_date") < F.col("panel_last_date"))
+        last.where(F.col("last_date") < F.lit(panel_last))
+        .withColumn("panel_last_date", F.lit(panel_last).cast("date"))
         .select(
             "ticker",
             "last_date",

@@ -2,4 +2,8 @@
 
 from __future__ import annotations
 
-ORACLES: dict[str, str] = {}
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+ORACLES: dict[str, str] = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
