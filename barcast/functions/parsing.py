@@ -28,7 +28,8 @@ def split_fields(text: Column) -> Column:
 
 
 def field_count(text: Column) -> Column:
-    return F.size(split_fields(text))
+    """Number of comma-separated fields, counted from the commas without splitting."""
+    return F.length(text) - F.length(F.regexp_replace(text, ",", "")) + F.lit(1)
 
 
 def iso_day(raw: Column) -> Column:
@@ -36,9 +37,19 @@ def iso_day(raw: Column) -> Column:
     return F.when(raw.rlike(ISO_DAY_PATTERN), F.try_to_date(raw, "yyyy-MM-dd"))
 
 
+# Characters a decimal number may contain; anything else (letters such as in NaN, inf or a 'd'
+# suffix, hex prefixes) makes a field unreadable before it is cast.
+DECIMAL_CHARACTERS = "0123456789.+-eE \t"
+
+
 def finite_decimal(raw: Column) -> Column:
-    """The value of a field holding a finite decimal number; empty, junk, NaN or infinite gives null."""
-    value = F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast("double"))
+    """The value of a field holding a finite decimal number; empty, junk, NaN or infinite gives null.
+
+    A field qualifies when it has only digits, sign, point, exponent and blanks, and casts to a
+    finite double; this accepts exactly what ``DECIMAL_PATTERN`` describes without a regex per field.
+    """
+    only_number_chars = F.length(F.translate(raw, DECIMAL_CHARACTERS, "")) == 0
+    value = F.when(only_number_chars, raw.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 

@@ -42,10 +42,13 @@ from barcast.functions.series import (
     running_sum,
 )
 
-# Fixed-point types of the exact running sums: prices and volumes, returns, squared returns.
-PRICE_SUM = "decimal(38,10)"
-RETURN_SUM = "decimal(38,20)"
-SQUARE_SUM = "decimal(38,24)"
+# Types of the running sums. Prices and volumes add exactly in fixed point (the scale keeps typical
+# sums within 18 digits, where Spark adds decimals as 64-bit integers), so a halted stretch gives an
+# exact average. Returns and squared returns are small next to their window sums, so double running
+# sums lose only about 1e-12 relative, and a run of zero returns still adds exactly to zero.
+PRICE_SUM = "decimal(38,8)"
+RETURN_SUM = "double"
+SQUARE_SUM = "double"
 
 EMA_COLUMNS: tuple[str, ...] = ("ema_12", "ema_26", "macd", "macd_signal", "macd_hist")
 

@@ -24,7 +24,9 @@ from barcast.sources import deliveries
 
 
 def _raw(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "price_files"), read_table(spark, folder, "price_lines")
+    from barcast.session import balanced
+
+    return read_table(spark, folder, "price_files"), balanced(read_table(spark, folder, "price_lines"), "file_id")
 
 
 def bars_of(spark: SparkSession, folder: str) -> DataFrame:
