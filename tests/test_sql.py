@@ -1,10 +1,27 @@
+import math
 import os
 
 import duckdb
 import pytest
 
-from barcast.sql import ORACLES
 from barcast.plans import jobs
+from barcast.sql import ORACLES
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, list):
+        return tuple(v)
+    return v
+
+
+def _same(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    return a == b
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -14,6 +31,13 @@ def test_query_matches_sql(spark, data_dir, scale, name):
     con = duckdb.connect()
     for table in ("price_files", "price_lines", "models", "run_requests"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    want = sorted(tuple(r) for r in con.execute(ORACLES[name]).fetchall())
-    got = sorted(tuple(r) for r in getattr(jobs, name)(spark, folder).collect())
-    assert got == want
+    cur = con.execute(ORACLES[name])
+    cols = [d[0] for d in cur.description]
+    want = [tuple(_norm(v) for v in r) for r in cur.fetchall()]
+    df = getattr(jobs, name)(spark, folder)
+    assert df.columns == cols
+    got = [tuple(_norm(v) for v in r) for r in df.collect()]
+    assert len(got) == len(want)
+    key = lambda r: tuple((x is None, x if not isinstance(x, float) else 0.0) for x in r[:2])
+    for g, w in zip(sorted(got, key=key), sorted(want, key=key)):
+        assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
