@@ -247,3 +247,151 @@ ORACLES: dict[str, str] = {
     "price_ranges": PRICE_RANGES,
     "forward_targets": FORWARD_TARGETS,
 }
+
+
+def _carried(col: str, alias: str) -> str:
+    return (
+        f"last_value({col} IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS {alias}"
+    )
+
+
+def _pct_of(f: str, n: int) -> str:
+    return f"{f} / nullif(lag({f}, {n}) OVER (PARTITION BY ticker ORDER BY date), 0) - 1"
+
+
+_FILLED = (
+    ", filled AS (SELECT ticker, date, close, open, volume, "
+    + ", ".join([_carried("close", "fc"), _carried("open", "fo"), _carried("volume", "fv")])
+    + " FROM bars)\n"
+)
+
+MOMENTUM = _with(
+    _FILLED
+    + "SELECT ticker, date, "
+    + ", ".join(f"{_pct_of('fc', n)} AS momentum_{n}" for n in (10, 20, 60))
+    + " FROM filled"
+)
+
+OPEN_GAP = _with(_FILLED + f"SELECT ticker, date, {_pct_of('fo', 1)} AS oc_gap FROM filled")
+
+VOLUME_CHANGE = _with(_FILLED + f"SELECT ticker, date, {_pct_of('fv', 1)} AS volume_change FROM filled")
+
+VOLUME_MA = _with(f"SELECT ticker, date, {_full('avg', 'volume', 20)} AS volume_ma_20 FROM bars")
+
+CLOSE_VS_MA = _with(
+    ", mas AS (SELECT ticker, date, close, "
+    + ", ".join(f"{_full('avg', 'close', n)} AS ma_{n}" for n in (5, 10, 20, 50, 100, 200))
+    + " FROM bars)\nSELECT ticker, date, "
+    + ", ".join(f"close / nullif(ma_{n}, 0) - 1 AS close_vs_ma_{n}" for n in (5, 10, 20, 50, 100, 200))
+    + " FROM mas"
+)
+
+VOLUME_VS_MA = _with(
+    f", v AS (SELECT ticker, date, volume, {_full('avg', 'volume', 20)} AS m FROM bars)\n"
+    "SELECT ticker, date, volume / nullif(m, 0) - 1 AS volume_vs_ma20 FROM v"
+)
+
+LATEST_BAR = _with(
+    """
+, counted AS (
+  SELECT ticker, date, open, high, low, close, volume,
+         count(*) OVER (PARTITION BY ticker) AS bars,
+         row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS k
+  FROM bars
+)
+SELECT ticker, date, open, high, low, close, volume, CAST(bars AS BIGINT) AS bars FROM counted WHERE k = 1
+"""
+)
+
+_SPLITS = """
+, dates AS (SELECT DISTINCT date FROM bars),
+numbered AS (SELECT date, row_number() OVER (ORDER BY date) AS idx, count(*) OVER () AS n FROM dates),
+labelled AS (
+  SELECT date,
+         CASE WHEN idx <= CAST(trunc(n * CAST(0.7 AS DOUBLE)) AS BIGINT) THEN 'train'
+              WHEN idx <= CAST(trunc(n * (CAST(0.7 AS DOUBLE) + CAST(0.15 AS DOUBLE))) AS BIGINT) THEN 'valid'
+              ELSE 'test' END AS split
+  FROM numbered
+)
+"""
+
+TIME_SPLIT = _with(_SPLITS + "SELECT b.ticker, b.date, l.split FROM bars b JOIN labelled l USING (date)")
+
+SPLIT_CUTOFFS = _with(
+    _SPLITS
+    + """
+SELECT s.split, CAST(count(l.date) AS BIGINT) AS dates, min(l.date) AS first_date, max(l.date) AS last_date
+FROM (VALUES ('train'), ('valid'), ('test')) s(split) LEFT JOIN labelled l USING (split)
+GROUP BY s.split
+"""
+)
+
+TICKER_FROM_FILENAME = _with(
+    """
+, names AS (
+  SELECT path, regexp_extract(path, '[^/]*$') AS name FROM live
+), tick AS (
+  SELECT path, name, upper(replace(split_part(name, '.', 1), 'ß', 'ss')) AS ticker FROM names
+)
+SELECT path, name, ticker, CAST(count(*) OVER (PARTITION BY ticker) AS BIGINT) AS shared FROM tick
+"""
+)
+
+HEADER_LAYOUTS = _with(
+    """
+SELECT header_text AS header, any_value(names) AS columns, CAST(count(*) AS BIGINT) AS files,
+       CAST(sum(data_lines) AS BIGINT) AS lines,
+       list_filter(any_value(names),
+                   lambda c: NOT list_contains(['Date', 'Open', 'High', 'Low', 'Close', 'Volume', 'OpenInt'], c))
+         AS extra_columns
+FROM status WHERE status = 'loaded' GROUP BY header_text
+"""
+)
+
+BAD_VALUES = _with(
+    """
+, cells AS (
+  SELECT line_id, path, line_no, 'Open' AS "column", raw_open AS value, open AS v FROM candidates
+  UNION ALL SELECT line_id, path, line_no, 'High', raw_high, high FROM candidates
+  UNION ALL SELECT line_id, path, line_no, 'Low', raw_low, low FROM candidates
+  UNION ALL SELECT line_id, path, line_no, 'Close', raw_close, close FROM candidates
+  UNION ALL SELECT line_id, path, line_no, 'Volume', raw_volume, volume FROM candidates
+  UNION ALL SELECT line_id, path, line_no, 'OpenInt', raw_openint, openint FROM candidates
+)
+SELECT line_id, path, line_no, "column", value FROM cells WHERE value IS NOT NULL AND value <> '' AND v IS NULL
+"""
+)
+
+DUPLICATE_BAR_KEYS = _with(
+    """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY encode(path), line_no, line_id) AS k,
+         count(*) OVER (PARTITION BY ticker, date) AS candidates
+  FROM candidates
+)
+SELECT ticker, date, CAST(any_value(candidates) AS BIGINT) AS candidates,
+       list_sort(list_distinct(list(path))) AS paths,
+       CAST(count(DISTINCT (open, high, low, close, volume, openint)) AS BIGINT) AS distinct_rows,
+       arg_min(path, k) AS kept_path, arg_min(line_no, k) AS kept_line_no
+FROM ranked WHERE candidates >= 2 GROUP BY ticker, date
+"""
+)
+
+ORACLES.update(
+    {
+        "momentum": MOMENTUM,
+        "open_gap": OPEN_GAP,
+        "volume_change": VOLUME_CHANGE,
+        "volume_ma": VOLUME_MA,
+        "close_vs_ma": CLOSE_VS_MA,
+        "volume_vs_ma": VOLUME_VS_MA,
+        "latest_bar": LATEST_BAR,
+        "time_split": TIME_SPLIT,
+        "split_cutoffs": SPLIT_CUTOFFS,
+        "ticker_from_filename": TICKER_FROM_FILENAME,
+        "header_layouts": HEADER_LAYOUTS,
+        "bad_values": BAD_VALUES,
+        "duplicate_bar_keys": DUPLICATE_BAR_KEYS,
+    }
+)

@@ -38,6 +38,8 @@ def test_query_matches_sql(spark, data_dir, scale, name):
     assert df.columns == cols
     got = [tuple(_norm(v) for v in r) for r in df.collect()]
     assert len(got) == len(want)
-    key = lambda r: tuple((x is None, x if not isinstance(x, float) else 0.0) for x in r[:2])
+    key = lambda r: tuple(
+        (x is None, "" if x is None else (0.0 if isinstance(x, float) else x)) for x in r
+    )
     for g, w in zip(sorted(got, key=key), sorted(want, key=key)):
         assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
