@@ -395,3 +395,49 @@ ORACLES.update(
         "duplicate_bar_keys": DUPLICATE_BAR_KEYS,
     }
 )
+
+
+# The loader's CTEs over every delivered version of a listed path, numbered in landing order.
+_ALL_VERSIONS = LOADER.replace(
+    r"""live AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) AS rn
+    FROM price_files
+  ) WHERE rn = 1 AND regexp_full_match(path, 'prices/[^/]*\.txt')
+),""",
+    r"""live AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY landed_at, file_id) AS version
+  FROM price_files WHERE regexp_full_match(path, 'prices/[^/]*\.txt')
+),""",
+)
+
+_PAIRS = """
+, vs AS (SELECT s.file_id, s.path, l.version, s.status FROM status s JOIN live l USING (file_id)),
+pairs AS (
+  SELECT a.path, a.file_id, b.file_id AS prev_id, a.status, b.status AS prev_status
+  FROM vs a JOIN vs b ON a.path = b.path AND a.version = b.version + 1
+)
+"""
+
+LATE_BARS = "WITH " + _ALL_VERSIONS.strip() + _PAIRS + """
+, d AS (SELECT DISTINCT file_id, ticker, date FROM candidates),
+prev_max AS (SELECT file_id, max(date) AS m FROM d GROUP BY file_id)
+SELECT p.path, p.file_id, d.ticker, d.date, pm.m AS previous_max_date
+FROM pairs p JOIN d ON d.file_id = p.file_id JOIN prev_max pm ON pm.file_id = p.prev_id
+WHERE p.status = 'loaded' AND d.date < pm.m
+  AND NOT EXISTS (SELECT 1 FROM d d2 WHERE d2.file_id = p.prev_id AND d2.date = d.date)
+"""
+
+CORRECTED_BARS = "WITH " + _ALL_VERSIONS.strip() + _PAIRS + """
+, firsts AS (
+  SELECT file_id, date, close FROM (
+    SELECT file_id, date, close, row_number() OVER (PARTITION BY file_id, date ORDER BY line_no, line_id) AS k
+    FROM candidates
+  ) WHERE k = 1
+)
+SELECT p.path, p.file_id, n.date, o.close AS old_close, n.close AS new_close
+FROM pairs p JOIN firsts n ON n.file_id = p.file_id JOIN firsts o ON o.file_id = p.prev_id AND o.date = n.date
+WHERE p.status = 'loaded' AND p.prev_status = 'loaded' AND o.close IS DISTINCT FROM n.close
+"""
+
+ORACLES.update({"late_bars": LATE_BARS, "corrected_bars": CORRECTED_BARS})
