@@ -16,7 +16,7 @@ from barcast.constants import (
     WEAK_THRESHOLD,
 )
 from barcast.functions.ranking import global_positions
-from barcast.operators.scoring import StoredModel, prediction
+from barcast.operators.scoring import StoredModel, predictions
 from barcast.plans.features import complete_inputs
 
 
@@ -74,13 +74,14 @@ def rank_key(requested: Sequence[str]) -> Column | None:
 def with_predictions(latest: DataFrame, models: dict[str, StoredModel], requested: Sequence[str]) -> DataFrame:
     """Add ``pred_<h>`` for each requested horizon; null for incomplete rows or a missing model."""
     complete = complete_inputs(INPUT_COLUMNS)
-    preds = {}
-    for h in requested:
-        model = models.get(h)
-        preds[f"pred_{h}"] = (
-            F.when(complete, prediction(model)) if model is not None else F.lit(None).cast("double")
-        )
-    return latest.withColumns(preds)
+    present = {h: models[h] for h in requested if h in models}
+    if present:
+        latest = latest.withColumn("__preds", predictions(present))
+    preds = {
+        f"pred_{h}": F.when(complete, F.col("__preds")[h]) if h in present else F.lit(None).cast("double")
+        for h in requested
+    }
+    return latest.withColumns(preds).drop("__preds")
 
 
 def ranked(report: DataFrame, requested: Sequence[str]) -> DataFrame:

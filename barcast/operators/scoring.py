@@ -115,6 +115,29 @@ def prediction(model: StoredModel) -> Column:
     return score(F.struct(*[F.col(c) for c in model.input_columns()]))
 
 
+def predictions(models: dict[str, StoredModel]) -> Column:
+    """A struct column with one prediction per model, from a single Arrow-batched pass.
+
+    The union of the models' inputs crosses to Python once per batch, however many models score it;
+    each model picks its own input order from that batch.
+    """
+    from barcast.session import ship_code
+
+    ship_code()
+    columns = sorted({c for m in models.values() for c in m.input_columns()})
+    index = {c: i for i, c in enumerate(columns)}
+    orders = {h: [index[c] for c in m.input_columns()] for h, m in models.items()}
+    schema = T.StructType([T.StructField(h, T.DoubleType()) for h in models])
+
+    @F.pandas_udf(schema)
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = batch.to_numpy(dtype="float64")
+            yield pd.DataFrame({h: m.predict(x[:, orders[h]]) for h, m in models.items()})
+
+    return score(F.struct(*[F.col(c) for c in columns]))
+
+
 def score_rows(features: DataFrame, model: StoredModel | None) -> DataFrame:
     """ticker, date and prediction for every bar whose 41 inputs are all present."""
     from barcast.plans.features import complete_inputs

@@ -291,12 +291,14 @@ def score_rows(spark: SparkSession, folder: str, horizon: str = "month") -> Data
 
 def evaluation_table(frame: DataFrame, models: dict[str, StoredModel]) -> DataFrame:
     """Valid and test metrics of every stored model, all horizons in one aggregation pass."""
-    from barcast.operators.scoring import prediction
+    from barcast.operators.scoring import predictions
 
     complete = feat.complete_inputs()
-    scored = frame.withColumns(
-        {f"__p_{h}": F.when(complete, prediction(m)) for h, m in models.items()}
-    )
+    scored = frame
+    if models:
+        scored = frame.withColumn("__preds", predictions(models)).withColumns(
+            {f"__p_{h}": F.when(complete, F.col("__preds")[h]) for h in models}
+        )
     rows = []
     for h, m in models.items():
         usable = complete & feat.complete_inputs((m.target_column,))

@@ -93,3 +93,26 @@ def test_distributed_training_learns_planted_signal(spark):
     again = train_horizon(frame, "day", sharded)
     assert first.shards == 4
     assert all(np.array_equal(a, b) for a, b in zip(first.model.weights, again.model.weights))
+
+
+def test_combined_scoring_matches_single_models(spark):
+    from barcast.operators.scoring import predictions
+
+    rng = np.random.default_rng(9)
+    order = list(FEATURE_COLUMNS)
+    rng.shuffle(order)
+    sizes = (41, 32, 16, 1)
+    shuffled = StoredModel(
+        "week", "target_week", tuple(order), rng.normal(size=41), rng.uniform(0.5, 2.0, 41), sizes,
+        tuple(rng.normal(size=(a, b)) for a, b in zip(sizes[:-1], sizes[1:])),
+        tuple(rng.normal(size=b) for b in sizes[1:]),
+    )
+    models = {"day": _identity_model("return_1d"), "week": shuffled}
+    rows = [tuple(float(v) for v in rng.normal(size=41)) for _ in range(200)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in INPUT_COLUMNS))
+    got = df.select(
+        predictions(models).alias("all"), prediction(models["day"]).alias("d"), prediction(shuffled).alias("w")
+    ).collect()
+    for r in got:
+        assert abs(r["all"]["day"] - r["d"]) < 1e-12
+        assert abs(r["all"]["week"] - r["w"]) < 1e-9 * max(1.0, abs(r["w"]))
