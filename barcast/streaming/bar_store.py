@@ -41,14 +41,15 @@ def bucket_of(ticker, buckets: int):
 def complete_versions(versions: DataFrame, price_lines: DataFrame) -> DataFrame:
     """Versions whose lines have all arrived: header and lines add up to ``size_bytes``.
 
-    Each line counts its UTF-8 bytes plus one newline; a zero-byte file is complete at once.
+    Each line counts its UTF-8 bytes plus one newline; a zero-byte file is complete at once. A
+    version without a recorded first line cannot be measured and is taken as complete.
     """
     got = price_lines.join(versions.select("file_id"), "file_id", "left_semi").groupBy("file_id").agg(
         F.sum(F.octet_length("text") + 1).alias("line_bytes")
     )
-    header_bytes = F.when(F.col("header").isNull(), F.lit(0)).otherwise(F.octet_length("header") + 1)
-    total = header_bytes + F.coalesce(F.col("line_bytes"), F.lit(0))
-    return versions.join(got, "file_id", "left").where(total >= F.col("size_bytes")).select(*VERSION_COLUMNS)
+    total = F.octet_length("header") + 1 + F.coalesce(F.col("line_bytes"), F.lit(0))
+    complete = F.col("header").isNull() | (total >= F.col("size_bytes"))
+    return versions.join(got, "file_id", "left").where(complete).select(*VERSION_COLUMNS)
 
 
 @dataclass
