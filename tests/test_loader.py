@@ -152,3 +152,38 @@ def test_no_loadable_file_is_an_error(spark):
     only_bad = files.where(F.col("path").isin("prices/zero.txt", "prices/cols.txt"))
     with pytest.raises(ValueError):
         bar_source.require_loaded_files(deliveries.file_audit(only_bad, lines))
+
+
+def test_reading_a_real_folder(spark, tmp_path):
+    """A made-up delivery folder written as files, read with the folder source."""
+    from barcast.sources.folder import read_price_folder
+
+    d = tmp_path / "prices"
+    d.mkdir()
+    (d / "aaa.us.txt").write_text(
+        "Date,Open,High,Low,Close,Volume,OpenInt\n2024-01-03,10.5,11.2,10.4,11.0,1500,0\n"
+        "2024-01-02,10.0,10.6,9.8,10.5,1200,0\n"
+    )
+    (d / "bbb.txt").write_text("Close,Date,Volume,Open,High,Low\r\n20.0,2024-01-02,300,19.0,21.0,18.5\r\n")
+    (d / "zero.txt").write_text("")
+    (d / "header.txt").write_text("Date,Open,High,Low,Close,Volume\n")
+    (d / "newline.txt").write_text("\n\n\n")
+    (d / "cols.txt").write_text("Date,Open,High,Close\n2024-01-02,1,1,1\n")
+    (d / "ragged.txt").write_text("Date,Open,High,Low,Close,Volume\n2024-01-02,1,1,1,1,1\n2024-01-03,1,1,1,1,1,9\n")
+    (d / "ddd.csv").write_text("Date,Open,High,Low,Close,Volume\n2024-01-02,1,1,1,1,1\n")
+    (d / "sub").mkdir()
+    (d / "sub" / "eee.txt").write_text("Date,Open,High,Low,Close,Volume\n2024-01-02,1,1,1,1,1\n")
+    files, lines = read_price_folder(spark, str(d))
+    audit = {r["path"]: r["status"] for r in deliveries.file_audit(files, lines).collect()}
+    assert audit == {
+        "prices/aaa.us.txt": "loaded",
+        "prices/bbb.txt": "loaded",
+        "prices/zero.txt": "empty",
+        "prices/header.txt": "blank",
+        "prices/newline.txt": "unreadable",
+        "prices/cols.txt": "missing_columns",
+        "prices/ragged.txt": "bad",
+    }
+    bars = {(r["ticker"], str(r["date"])): r for r in bar_source.load_bars(files, lines).collect()}
+    assert sorted(bars) == [("AAA", "2024-01-02"), ("AAA", "2024-01-03"), ("BBB", "2024-01-02")]
+    assert bars[("BBB", "2024-01-02")]["low"] == 18.5
