@@ -85,13 +85,18 @@ class StoredModel:
         return [input_column(c) for c in self.feature_columns]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        """Forward pass on raw (unscaled) inputs in the model's own order."""
+        """Forward pass on raw (unscaled) inputs in the model's own order.
+
+        Each unit adds its bias and then its inputs one by one in input order, so a row's score is
+        the same whichever rows share its batch (a blocked matrix product may change the order).
+        """
         a = (x - self.mean) / self.scale
         last = len(self.weights) - 1
         for k, (w, b) in enumerate(zip(self.weights, self.biases)):
-            a = a @ w + b
-            if k < last:
-                a = np.maximum(a, 0.0)
+            z = np.broadcast_to(b, (a.shape[0], b.shape[0])).copy()
+            for i in range(w.shape[0]):
+                z += a[:, i : i + 1] * w[i]
+            a = np.maximum(z, 0.0) if k < last else z
         return a[:, 0]
 
 
