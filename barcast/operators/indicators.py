@@ -44,8 +44,9 @@ from barcast.functions.series import (
 
 # Types of the running sums. Prices and volumes add exactly in fixed point (the scale keeps typical
 # sums within 18 digits, where Spark adds decimals as 64-bit integers), so a halted stretch gives an
-# exact average. Returns and squared returns are small next to their window sums, so double running
-# sums lose only about 1e-12 relative, and a run of zero returns still adds exactly to zero.
+# exact average. Returns, squared returns and close-to-close gains and losses are small next to their
+# window sums, so double running sums lose only about 1e-12 relative, and a run of zeros (a halt, a
+# window without a loss) still adds exactly to zero.
 PRICE_SUM = "decimal(38,8)"
 RETURN_SUM = "double"
 SQUARE_SUM = "double"
@@ -100,6 +101,8 @@ def window_indicators(bars: DataFrame, horizons: dict[str, int] | None = None) -
             t("nr"): running_count(r, w),
             t("s1"): running_sum(r, w, RETURN_SUM),
             t("s2"): running_sum(r * r, w, SQUARE_SUM),
+            t("sg"): running_sum(F.col(t("gain")), w, RETURN_SUM),
+            t("sl"): running_sum(F.col(t("loss")), w, RETURN_SUM),
         }
     )
     stage4 = stage3.withColumns(
@@ -108,8 +111,8 @@ def window_indicators(bars: DataFrame, horizons: dict[str, int] | None = None) -
                 f"volatility_{n}": full_sample_std(F.col(t("s1")), F.col(t("s2")), F.col(t("nr")), w, n)
                 for n in MA_WINDOWS
             },
-            t("g"): full_trailing(F.avg, F.col(t("gain")), w, RSI_WINDOW, F.col(t("nd"))),
-            t("l"): full_trailing(F.avg, F.col(t("loss")), w, RSI_WINDOW, F.col(t("nd"))),
+            t("g"): full_mean(F.col(t("sg")), F.col(t("nd")), w, RSI_WINDOW),
+            t("l"): full_mean(F.col(t("sl")), F.col(t("nd")), w, RSI_WINDOW),
         }
     )
     m, sd = F.col("ma_20"), F.col(t("sd20"))
