@@ -19,7 +19,7 @@ FEATURE_TABLE_COLUMNS: tuple[str, ...] = ("ticker", "date", *INPUT_COLUMNS)
 MODELLING_COLUMNS: tuple[str, ...] = ("ticker", "date", "split", *TARGET_COLUMNS, *DERIVED_COLUMNS)
 
 
-def _bar_columns(bars: DataFrame) -> DataFrame:
+def bar_columns(bars: DataFrame) -> DataFrame:
     return bars.select("ticker", "date", "open", "high", "low", "close", "volume")
 
 
@@ -29,7 +29,7 @@ def indicator_table(bars: DataFrame, horizons: dict[str, int] | None = None, pos
     ``positions`` adds ``bar_no`` (1-based position in the ticker's history), ``bars`` (the ticker's
     bar count) and ``is_last`` (its latest bar), computed in the same window stage.
     """
-    base = _bar_columns(bars)
+    base = bar_columns(bars)
     if positions:
         w = by_ticker()
         base = base.withColumns(

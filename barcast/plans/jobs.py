@@ -98,7 +98,7 @@ def _indicator_job(spark: SparkSession, folder: str, columns: Sequence[str], mac
     else:
         from barcast.operators.indicators import window_indicators
 
-        table = window_indicators(feat._bar_columns(bars))
+        table = window_indicators(feat.bar_columns(bars))
     return table.select("ticker", "date", *columns)
 
 
@@ -162,13 +162,13 @@ def forward_targets(spark: SparkSession, folder: str) -> DataFrame:
     from barcast.constants import TARGET_COLUMNS
     from barcast.operators.indicators import forward_targets as add_targets
 
-    return add_targets(feat._bar_columns(bars_of(spark, folder))).select("ticker", "date", *TARGET_COLUMNS)
+    return add_targets(feat.bar_columns(bars_of(spark, folder))).select("ticker", "date", *TARGET_COLUMNS)
 
 
 def latest_bar(spark: SparkSession, folder: str) -> DataFrame:
     from barcast.functions.series import by_ticker
 
-    bars = feat._bar_columns(bars_of(spark, folder))
+    bars = feat.bar_columns(bars_of(spark, folder))
     w = by_ticker()
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     flagged = bars.withColumns(
@@ -436,7 +436,7 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 
 
 def train_regressor(spark: SparkSession, folder: str, horizon: str = "month") -> DataFrame:
-    from barcast.plans.pipeline import model_frame, modelling_snapshot, store_models
+    from barcast.plans.forecasting import model_frame, modelling_snapshot, store_models
     from barcast.operators.training import train_horizon
 
     frame = modelling_snapshot(bars_of(spark, folder))
@@ -446,7 +446,7 @@ def train_regressor(spark: SparkSession, folder: str, horizon: str = "month") ->
 
 
 def early_stopping_history(spark: SparkSession, folder: str, horizon: str = "month") -> DataFrame:
-    from barcast.plans.pipeline import history_frame, modelling_snapshot
+    from barcast.plans.forecasting import history_frame, modelling_snapshot
     from barcast.operators.training import train_horizon
 
     frame = modelling_snapshot(bars_of(spark, folder))
@@ -454,8 +454,8 @@ def early_stopping_history(spark: SparkSession, folder: str, horizon: str = "mon
 
 
 def train_horizons(spark: SparkSession, folder: str, horizons: Sequence[str] = DEFAULT_HORIZONS) -> DataFrame:
-    from barcast.plans.pipeline import modelling_snapshot, resolve, store_models, write_csv
-    from barcast.plans.pipeline import train_horizons as train_all
+    from barcast.plans.forecasting import modelling_snapshot, resolve, store_models, write_csv
+    from barcast.plans.forecasting import train_horizons as train_all
 
     out = _run_folder(spark, "train_horizons")
     frame = modelling_snapshot(bars_of(spark, folder))
@@ -468,7 +468,7 @@ def train_horizons(spark: SparkSession, folder: str, horizons: Sequence[str] = D
 
 
 def forecast_run(spark: SparkSession, folder: str, horizons: Sequence[str] = DEFAULT_HORIZONS) -> DataFrame:
-    from barcast.plans.pipeline import forecast_run as run
+    from barcast.plans.forecasting import forecast_run as run
 
     return run(spark, *_raw(spark, folder), _run_folder(spark, "forecast_run"), horizons)
 
