@@ -113,10 +113,3 @@ ADAM_BETA1 = 0.9
 ADAM_BETA2 = 0.999
 ADAM_EPSILON = 1e-8
 
-
-def input_for_feature(name: str) -> str:
-    """Feature-table column that holds a model input name (capitalised raw prices allowed)."""
-    lowered = name.lower()
-    if lowered in ("open", "high", "low", "close", "volume") and name in FEATURE_COLUMNS[:5]:
-        return lowered
-    return name
