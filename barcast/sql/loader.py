@@ -441,3 +441,36 @@ WHERE p.status = 'loaded' AND p.prev_status = 'loaded' AND o.close IS DISTINCT F
 """
 
 ORACLES.update({"late_bars": LATE_BARS, "corrected_bars": CORRECTED_BARS})
+
+
+def _plus_weekdays(d: str, h: int) -> str:
+    """``d`` plus ``h`` Monday-to-Friday days; from a weekend the first counted day is Monday."""
+    w = f"(isodow({d}) - 1)"
+    k = f"least({w}, 4)"
+    return f"CAST({d} + CAST({h} + 2 * floor(({k} + {h}) / 5) - ({w} - {k}) AS INTEGER) AS DATE)"
+
+
+TARGET_DATES = _with(
+    ", last AS (SELECT ticker, max(date) AS start_date FROM bars GROUP BY ticker)\nSELECT ticker, start_date, "
+    + ", ".join(
+        f"{_plus_weekdays('start_date', h)} AS target_{name}_date"
+        for name, h in (
+            ("day", 1), ("week", 5), ("month", 21), ("2month", 42), ("3month", 63), ("6month", 126), ("year", 252)
+        )
+    )
+    + " FROM last"
+)
+
+STALE_TICKERS = _with(
+    """
+, last AS (SELECT ticker, max(date) AS last_date FROM bars GROUP BY ticker),
+panel AS (SELECT max(last_date) AS panel_last_date FROM last)
+SELECT l.ticker, l.last_date, p.panel_last_date,
+       CAST((SELECT count(*) FROM range(p.panel_last_date - l.last_date) t(i)
+             WHERE isodow(l.last_date + CAST(i + 1 AS INTEGER)) <= 5) AS BIGINT) AS weekdays_behind
+FROM last l, panel p
+WHERE l.last_date < p.panel_last_date
+"""
+)
+
+ORACLES.update({"target_dates": TARGET_DATES, "stale_tickers": STALE_TICKERS})
