@@ -41,50 +41,62 @@ def models_of(spark: SparkSession, folder: str) -> dict[str, StoredModel]:
 
 
 def current_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Live version, version count and listing flag of every delivered path."""
     return deliveries.current_files(read_table(spark, folder, "price_files"))
 
 
 def ticker_from_filename(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticker each listed file name gives, and how many listed files share it."""
     return deliveries.ticker_from_filename(read_table(spark, folder, "price_files"))
 
 
 def file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Load status of every listed file, with the reason it is skipped."""
     return deliveries.file_audit(*_raw(spark, folder))
 
 
 def header_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded files grouped by exact header text, the unit read together."""
     return deliveries.header_layouts(*_raw(spark, folder))
 
 
 def load_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The validated bar table keyed by ticker and date."""
     return bars_of(spark, folder).select(*bar_source.BAR_COLUMNS)
 
 
 def rejected_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines of loaded files whose Date is not a real ISO day."""
     return bar_source.rejected_dates(*_raw(spark, folder))
 
 
 def bad_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Present but unreadable price and volume fields of bar-giving lines."""
     return bar_source.bad_values(*_raw(spark, folder))
 
 
 def duplicate_bar_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys claimed by several candidate lines, with the line that wins."""
     return bar_source.duplicate_bar_keys(*_raw(spark, folder))
 
 
 def late_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates a re-delivery back-filled before its previous version's last date."""
     return bar_source.late_bars(*_raw(spark, folder))
 
 
 def corrected_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Closes that changed between consecutive loadable deliveries of a path."""
     return bar_source.corrected_bars(*_raw(spark, folder))
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Bar, ticker and file counts and the date range of the load."""
     return bar_source.load_summary(*_raw(spark, folder))
 
 
 def approx_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based ticker count and bars-per-ticker quantiles."""
     return bar_source.approx_load_summary(bars_of(spark, folder))
 
 
@@ -103,62 +115,77 @@ def _indicator_job(spark: SparkSession, folder: str, columns: Sequence[str], mac
 
 
 def returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing close-to-close returns over 1, 5, 20 and 60 bars."""
     return _indicator_job(spark, folder, ["return_1d", "return_5d", "return_20d", "return_60d"])
 
 
 def momentum(spark: SparkSession, folder: str) -> DataFrame:
+    """Momentum of the close over 10, 20 and 60 bars."""
     return _indicator_job(spark, folder, ["momentum_10", "momentum_20", "momentum_60"])
 
 
 def open_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each open against the previous bar's open."""
     return _indicator_job(spark, folder, ["oc_gap"])
 
 
 def volume_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Bar-to-bar change of traded volume."""
     return _indicator_job(spark, folder, ["volume_change"])
 
 
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Moving averages of the close over 5 to 200 bars."""
     return _indicator_job(spark, folder, [f"ma_{n}" for n in (5, 10, 20, 50, 100, 200)])
 
 
 def volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling sample deviation of daily returns over 5 to 200 bars."""
     return _indicator_job(spark, folder, [f"volatility_{n}" for n in (5, 10, 20, 50, 100, 200)])
 
 
 def volume_ma(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty-bar average volume."""
     return _indicator_job(spark, folder, ["volume_ma_20"])
 
 
 def rsi(spark: SparkSession, folder: str) -> DataFrame:
+    """Fourteen-bar relative strength index with simple averages."""
     return _indicator_job(spark, folder, ["rsi_14"])
 
 
 def bollinger(spark: SparkSession, folder: str) -> DataFrame:
+    """Position of the close inside its 20-bar Bollinger band."""
     return _indicator_job(spark, folder, ["bollinger_pos"])
 
 
 def price_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Intraday high-low range and open-to-close change relative to price."""
     return _indicator_job(spark, folder, ["hl_range", "co_range"])
 
 
 def close_vs_ma(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance of the close from its moving averages."""
     return _indicator_job(spark, folder, [f"close_vs_ma_{n}" for n in (5, 10, 20, 50, 100, 200)])
 
 
 def volume_vs_ma(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume relative to its 20-bar average."""
     return _indicator_job(spark, folder, ["volume_vs_ma20"])
 
 
 def ema(spark: SparkSession, folder: str) -> DataFrame:
+    """Exponential averages of the close with spans 12 and 26."""
     return _indicator_job(spark, folder, ["ema_12", "ema_26"], macd=True)
 
 
 def macd(spark: SparkSession, folder: str) -> DataFrame:
+    """MACD line, signal and histogram of the close."""
     return _indicator_job(spark, folder, ["macd", "macd_signal", "macd_hist"], macd=True)
 
 
 def forward_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Forward returns over the seven horizons, the training labels."""
     from barcast.constants import TARGET_COLUMNS
     from barcast.operators.indicators import forward_targets as add_targets
 
@@ -166,6 +193,7 @@ def forward_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_bar(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's last bar and its bar count."""
     from barcast.functions.series import by_ticker
 
     bars = feat.bar_columns(bars_of(spark, folder))
@@ -180,6 +208,7 @@ def latest_bar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 41-input feature table, one row per bar."""
     return feat.build_features(bars_of(spark, folder))
 
 
@@ -191,34 +220,42 @@ def _frame(spark: SparkSession, folder: str, positions: bool = False) -> DataFra
 
 
 def split_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Date count and bounds of the train, valid and test splits."""
     return splits.split_cutoffs(bars_of(spark, folder))
 
 
 def time_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The split every bar's date falls in."""
     return splits.time_split(bars_of(spark, folder))
 
 
 def modelling_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Features, seven targets and the split: the table every horizon trains from."""
     return feat.modelling_table(bars_of(spark, folder))
 
 
 def model_rows(spark: SparkSession, folder: str, horizon: str = "month") -> DataFrame:
+    """Rows a horizon can train or be evaluated on, with their target."""
     return dataset.model_rows(_frame(spark, folder), horizon)
 
 
 def split_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable rows per horizon and split."""
     return dataset.split_row_counts(_frame(spark, folder))
 
 
 def scaler_fit(spark: SparkSession, folder: str, horizon: str = "month") -> DataFrame:
+    """Training-only standardisation statistics of the 41 inputs."""
     return dataset.scaler_fit(_frame(spark, folder), horizon)
 
 
 def standardized_rows(spark: SparkSession, folder: str, horizon: str = "month") -> DataFrame:
+    """The standardised design matrix of one horizon."""
     return dataset.standardized_rows(_frame(spark, folder), horizon)
 
 
 def feature_null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls per input and target, and where each first appears."""
     return dataset.feature_null_counts(_frame(spark, folder, positions=True))
 
 
@@ -226,6 +263,7 @@ def feature_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """History length, span, source paths and usability per ticker."""
     bars = bars_of(spark, folder)
     frame = feat.modelling_frame(bars, positions=True)
     month_ok = feat.complete_inputs((*INPUT_COLUMNS, "target_month"))
@@ -243,6 +281,7 @@ def ticker_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers whose latest bar is older than the panel's last date."""
     bars = bars_of(spark, folder)
     last = bars.groupBy("ticker").agg(F.max("date").alias("last_date"))
     panel_last = bars.agg(F.max("date")).first()[0]
@@ -266,6 +305,7 @@ def _latest_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scorable_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each ticker's latest bar can be scored, and the inputs it lacks."""
     latest = _latest_features(spark, folder)
     names = F.array(*[F.lit(c) for c in INPUT_COLUMNS])
     flags = F.array(*[F.col(c).isNull() for c in INPUT_COLUMNS])
@@ -281,10 +321,12 @@ def scorable_tickers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_table_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems that make a stored model unusable."""
     return check_models(read_table(spark, folder, "models"))
 
 
 def score_rows(spark: SparkSession, folder: str, horizon: str = "month") -> DataFrame:
+    """Predictions of one stored model for every complete bar."""
     features = feat.build_features(bars_of(spark, folder))
     return score_with(features, models_of(spark, folder).get(horizon))
 
@@ -332,11 +374,13 @@ def evaluation_schema() -> str:
 
 
 def evaluate_stored_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid and test errors of every stored model."""
     models = models_of(spark, folder)
     return evaluation_table(_frame(spark, folder), models)
 
 
 def holdout_metrics(spark: SparkSession, folder: str, horizon: str = "month") -> DataFrame:
+    """Valid and test errors of one stored model, one row per split."""
     bars = bars_of(spark, folder)
     model = models_of(spark, folder).get(horizon)
     present = splits.date_splits(bars).groupBy("split").agg(F.count(F.lit(1)).alias("n"))
@@ -359,11 +403,13 @@ def holdout_metrics(spark: SparkSession, folder: str, horizon: str = "month") ->
 
 
 def forecast_latest(spark: SparkSession, folder: str, horizons: Sequence[str] = DEFAULT_HORIZONS) -> DataFrame:
+    """The ranked latest-forecast report for day, week and month."""
     latest = _latest_features(spark, folder)
     return report.forecast_report(latest, models_of(spark, folder), list(horizons))
 
 
 def target_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday-counted calendar date each horizon's forecast refers to."""
     from barcast.constants import HORIZONS
 
     last = bars_of(spark, folder).groupBy("ticker").agg(F.max("date").alias("start_date"))
@@ -375,6 +421,7 @@ def target_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signal_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Signal label of each ticker's prediction per horizon."""
     rep = forecast_latest(spark, folder)
     items = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"pred_{h}").alias("pred")) for h in DEFAULT_HORIZONS])
     return (
@@ -384,6 +431,7 @@ def signal_label(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signal_source(spark: SparkSession, folder: str, horizons: Sequence[str] = ("day", "week")) -> DataFrame:
+    """The prediction a ticker's signal is based on for a horizon list."""
     latest = _latest_features(spark, folder)
     scored = report.with_predictions(latest, models_of(spark, folder), list(horizons))
     score = report.signal_score(list(horizons))
@@ -393,22 +441,26 @@ def signal_source(spark: SparkSession, folder: str, horizons: Sequence[str] = ("
 
 
 def rank_forecasts(spark: SparkSession, folder: str, horizons: Sequence[str] = DEFAULT_HORIZONS) -> DataFrame:
+    """Report positions and the value they are ranked by."""
     rep = forecast_latest(spark, folder, horizons)
     key = report.rank_key(list(horizons))
     return rep.select("position", "ticker", (key if key is not None else F.lit(None).cast("double")).alias("key"))
 
 
 def top_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-ranked tickers of the report."""
     rep = forecast_latest(spark, folder)
     return rep.orderBy("position").limit(10).select("position", "ticker", "pred_month", "signal")
 
 
 def forecast_series(spark: SparkSession, folder: str, horizons: Sequence[str] = DEFAULT_HORIZONS) -> DataFrame:
+    """Ticker and prediction pairs for the forecast chart, in report order."""
     rep = forecast_latest(spark, folder, horizons)
     return report.forecast_series(rep, list(horizons))
 
 
 def signal_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tickers get each signal label."""
     rep = forecast_latest(spark, folder)
     counts = rep.groupBy("signal").agg(F.count(F.lit(1)).alias("tickers"))
     total = F.sum("tickers").over(Window.partitionBy(F.lit(0)))
@@ -416,10 +468,12 @@ def signal_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_horizons(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical horizon list of each typed run request, or its first unknown name."""
     return resolve_requests(read_table(spark, folder, "run_requests"))
 
 
 def request_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Signal of every ticker under each accepted request's horizons."""
     from barcast.operators.horizons import request_signals as signals_for
 
     latest = _latest_features(spark, folder)
@@ -436,6 +490,7 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 
 
 def train_regressor(spark: SparkSession, folder: str, horizon: str = "month") -> DataFrame:
+    """Fit one pooled network for a horizon and return it in the model layout."""
     from barcast.plans.forecasting import model_frame, modelling_snapshot, store_models
     from barcast.operators.training import train_horizon
 
@@ -446,6 +501,7 @@ def train_regressor(spark: SparkSession, folder: str, horizon: str = "month") ->
 
 
 def early_stopping_history(spark: SparkSession, folder: str, horizon: str = "month") -> DataFrame:
+    """Per-epoch training loss and holdout R^2 of one fit."""
     from barcast.plans.forecasting import history_frame, modelling_snapshot
     from barcast.operators.training import train_horizon
 
@@ -454,6 +510,7 @@ def early_stopping_history(spark: SparkSession, folder: str, horizon: str = "mon
 
 
 def train_horizons(spark: SparkSession, folder: str, horizons: Sequence[str] = DEFAULT_HORIZONS) -> DataFrame:
+    """Train each requested horizon and report its valid and test errors."""
     from barcast.plans.forecasting import modelling_snapshot, resolve, store_models, write_csv
     from barcast.plans.forecasting import train_horizons as train_all
 
@@ -468,6 +525,7 @@ def train_horizons(spark: SparkSession, folder: str, horizons: Sequence[str] = D
 
 
 def forecast_run(spark: SparkSession, folder: str, horizons: Sequence[str] = DEFAULT_HORIZONS) -> DataFrame:
+    """The whole run, from the delivery tables to the ranked report."""
     from barcast.plans.forecasting import forecast_run as run
 
     return run(spark, *_raw(spark, folder), _run_folder(spark, "forecast_run"), horizons)
@@ -477,6 +535,7 @@ def forecast_run(spark: SparkSession, folder: str, horizons: Sequence[str] = DEF
 
 
 def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The bar table after applying deliveries batch by batch in landing order."""
     from barcast.streaming.bar_store import BarStore
     from barcast.streaming.ingest import upsert_deliveries
 
