@@ -102,3 +102,27 @@ def test_global_positions_follow_order(spark):
     want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
     assert [r["ticker"] for r in sorted(got, key=lambda r: r["position"])] == [w[0] for w in want]
     assert sorted(r["position"] for r in got) == list(range(1, 501))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_resolve_horizons_matches_python_rules(spark, data_dir, scale):
+    import os
+
+    from barcast.constants import HORIZON_ALIASES, HORIZONS
+
+    df = spark.read.parquet(os.path.join(data_dir, scale, "run_requests.parquet"))
+    got = {r["request_id"]: (r["horizons"], r["rows_ahead"], r["error"]) for r in resolve_horizons(df).collect()}
+    for r in df.collect():
+        if r["horizons"] is None:
+            assert got[r["request_id"]] == (None, None, None)
+            continue
+        out, err = [], None
+        for item in r["horizons"]:
+            name = HORIZON_ALIASES.get(item.strip().lower().replace(" ", ""))
+            if name is None:
+                err = item
+                break
+            if name not in out:
+                out.append(name)
+        want = (None, None, err) if err is not None else (out, [HORIZONS[h] for h in out], None)
+        assert got[r["request_id"]] == want, r
