@@ -126,3 +126,30 @@ def test_resolve_horizons_matches_python_rules(spark, data_dir, scale):
                 out.append(name)
         want = (None, None, err) if err is not None else (out, [HORIZONS[h] for h in out], None)
         assert got[r["request_id"]] == want, r
+
+
+def test_report_family_is_consistent(spark, data_dir):
+    import os
+
+    from barcast.plans import jobs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    rep = {r["ticker"]: r for r in jobs.forecast_latest(spark, folder).collect()}
+    order = sorted(rep.values(), key=lambda r: (r["pred_month"] is None, -(r["pred_month"] or 0.0), r["ticker"]))
+    assert [r["position"] for r in order] == list(range(1, len(rep) + 1))
+    for r in rep.values():
+        want = "Insufficient Data" if r["pred_month"] is None else (
+            "Buy" if r["pred_month"] >= 0.08 else "Hold" if r["pred_month"] >= 0.02
+            else "Weak" if r["pred_month"] >= -0.05 else "Avoid"
+        )
+        assert r["signal"] == want
+    ranks = {r["ticker"]: r for r in jobs.rank_forecasts(spark, folder).collect()}
+    assert all(ranks[t]["position"] == rep[t]["position"] and ranks[t]["key"] == rep[t]["pred_month"] for t in rep)
+    top = jobs.top_forecasts(spark, folder).orderBy("position").collect()
+    assert [r["ticker"] for r in top] == [r["ticker"] for r in order[:10]]
+    series = sorted(jobs.forecast_series(spark, folder).collect(), key=lambda r: r["position"])
+    present = [r for r in order if r["pred_month"] is not None]
+    assert [(s["position"], s["ticker"]) for s in series] == [(i + 1, r["ticker"]) for i, r in enumerate(present)]
+    counts = jobs.signal_counts(spark, folder).collect()
+    assert sum(c["tickers"] for c in counts) == len(rep)
+    assert abs(sum(c["share"] for c in counts) - 1.0) < 1e-12
