@@ -153,3 +153,24 @@ def test_report_family_is_consistent(spark, data_dir):
     counts = jobs.signal_counts(spark, folder).collect()
     assert sum(c["tickers"] for c in counts) == len(rep)
     assert abs(sum(c["share"] for c in counts) - 1.0) < 1e-12
+
+
+def test_metric_queries_agree(spark, data_dir):
+    import math
+    import os
+
+    from barcast.plans import jobs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    ev = {r["horizon"]: r for r in jobs.evaluate_stored_models(spark, folder).collect()}
+    counts = {r["horizon"]: r for r in jobs.split_row_counts(spark, folder).collect()}
+    for h, r in ev.items():
+        assert (r["train_rows"], r["valid_rows"], r["test_rows"]) == (
+            counts[h]["train_rows"], counts[h]["valid_rows"], counts[h]["test_rows"]
+        )
+    hold = {r["split"]: r for r in jobs.holdout_metrics(spark, folder).collect()}
+    for s in ("valid", "test"):
+        assert hold[s]["rows"] == ev["month"][f"{s}_rows"]
+        for m in ("mae", "rmse", "r2", "directional_accuracy"):
+            a, b = hold[s][m], ev["month"][f"{s}_{m}"]
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12), (s, m)
