@@ -153,3 +153,27 @@ def test_feature_table_matches_pandas(spark, data_dir, scale):
         assert (np.isnan(g) == np.isnan(w)).all(), col
         ok = ~np.isnan(w)
         assert np.allclose(g[ok], w[ok], rtol=1e-7, atol=1e-9), col
+
+
+def test_feature_null_counts_match_pandas(spark, data_dir):
+    from barcast.constants import HORIZONS
+    from barcast.operators.dataset import feature_null_counts
+    from barcast.plans.features import modelling_frame
+    from barcast.sources.bars import load_bars
+
+    folder = os.path.join(data_dir, "sf0.001")
+    files = spark.read.parquet(os.path.join(folder, "price_files.parquet"))
+    lines = spark.read.parquet(os.path.join(folder, "price_lines.parquet"))
+    bars = load_bars(files, lines)
+    got = {r["column"]: r for r in feature_null_counts(modelling_frame(bars, positions=True)).collect()}
+    pdf = _pandas_features(bars.toPandas()).sort_values(["ticker", "date"]).reset_index(drop=True)
+    pdf["pos"] = pdf.groupby("ticker").cumcount() + 1
+    for name, h in HORIZONS.items():
+        nxt = pdf.groupby("ticker")["close"].shift(-h)
+        pdf[f"target_{name}"] = ((nxt - pdf["close"]) / pdf["close"].replace(0, np.nan)).replace([np.inf, -np.inf], np.nan)
+    for col in list(INPUT_COLUMNS) + [f"target_{h}" for h in HORIZONS]:
+        nulls = int(pdf[col].isna().sum())
+        first = pdf.loc[pdf[col].notna(), "pos"].min()
+        assert got[col]["nulls"] == nulls, col
+        assert abs(got[col]["share"] - nulls / len(pdf)) < 1e-12, col
+        assert got[col]["first_complete"] == (None if pd.isna(first) else int(first)), col
