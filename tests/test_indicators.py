@@ -177,3 +177,28 @@ def test_feature_null_counts_match_pandas(spark, data_dir):
         assert got[col]["nulls"] == nulls, col
         assert abs(got[col]["share"] - nulls / len(pdf)) < 1e-12, col
         assert got[col]["first_complete"] == (None if pd.isna(first) else int(first)), col
+
+
+def test_split_row_counts_match_pandas(spark, data_dir):
+    from barcast.constants import HORIZONS
+    from barcast.operators.dataset import split_row_counts
+    from barcast.plans.features import modelling_frame
+    from barcast.sources.bars import load_bars
+
+    folder = os.path.join(data_dir, "odd")
+    files = spark.read.parquet(os.path.join(folder, "price_files.parquet"))
+    lines = spark.read.parquet(os.path.join(folder, "price_lines.parquet"))
+    bars = load_bars(files, lines)
+    got = {r["horizon"]: r for r in split_row_counts(modelling_frame(bars)).collect()}
+    pdf = _pandas_features(bars.toPandas()).sort_values(["ticker", "date"]).reset_index(drop=True)
+    dates = sorted(pdf["date"].unique())
+    a, b = int(len(dates) * 0.7), int(len(dates) * (0.7 + 0.15))
+    label = {d: ("train" if i < a else "valid" if i < b else "test") for i, d in enumerate(dates)}
+    pdf["split"] = pdf["date"].map(label)
+    complete = pdf[list(INPUT_COLUMNS)].notna().all(axis=1)
+    for name, h in HORIZONS.items():
+        nxt = pdf.groupby("ticker")["close"].shift(-h)
+        target = ((nxt - pdf["close"]) / pdf["close"].replace(0, np.nan)).replace([np.inf, -np.inf], np.nan)
+        usable = complete & target.notna()
+        for s in ("train", "valid", "test"):
+            assert got[name][f"{s}_rows"] == int((usable & (pdf["split"] == s)).sum()), (name, s)
