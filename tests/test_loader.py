@@ -187,3 +187,18 @@ def test_reading_a_real_folder(spark, tmp_path):
     bars = {(r["ticker"], str(r["date"])): r for r in bar_source.load_bars(files, lines).collect()}
     assert sorted(bars) == [("AAA", "2024-01-02"), ("AAA", "2024-01-03"), ("BBB", "2024-01-02")]
     assert bars[("BBB", "2024-01-02")]["low"] == 18.5
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_load_summary_within_bounds(spark, data_dir, scale):
+    files, lines = _tables(spark, os.path.join(data_dir, scale))
+    bars = bar_source.load_bars(files, lines)
+    counts = sorted(r[1] for r in bars.groupBy("ticker").count().collect())
+    got = bar_source.approx_load_summary(bars).first()
+    n = len(counts)
+    assert got["bars"] == sum(counts)
+    assert abs(got["tickers_approx"] - n) <= 0.02 * n
+    for q, value in ((0.5, got["median_bars_approx"]), (0.9, got["p90_bars_approx"])):
+        exact_rank = q * n
+        ranks = [i + 1 for i, c in enumerate(counts) if c == value]
+        assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1.0, 0.01 * n) + 1
