@@ -35,17 +35,26 @@ def _byte_values() -> np.ndarray:
 
 
 _VALUES = _byte_values()
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers["up"]) < n:
-        size = max(n, PASS_BYTES + 1)
-        for name, base in (("up", _MULTIPLIER), ("down", _INVERSE)):
-            table = np.full(size, base, np.uint64)
-            table[0] = 1
-            _powers[name] = np.multiply.accumulate(table)
-    return _powers["up"], _powers["down"]
+class _Powers:
+    """Powers of the multiplier and its inverse; every process fills its own, as they aren't sent to tasks."""
+
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def __reduce__(self):
+        return type(self), ()
+
+    def reach(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) < n:
+            tables = np.ones((2, max(n, PASS_BYTES + 1)), np.uint64)
+            tables[:, 1:] = [[_MULTIPLIER], [_INVERSE]]
+            self.up, self.down = np.multiply.accumulate(tables, axis=1)
+        return self.up, self.down
+
+
+_POWERS = _Powers()
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -88,7 +97,7 @@ def hash_words(column: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     first, last = np.flatnonzero(first), np.flatnonzero(last)
-    up, down = _power_tables(n + 1)
+    up, down = _POWERS.reach(n + 1)
     sums = np.cumsum(_VALUES[data] * up[:n])
     before = np.where(first > 0, sums[first - 1], np.uint64(0))
     return mixed((sums[last] - before) * down[first]), np.searchsorted(first, offsets)
