@@ -27,9 +27,9 @@ TREES = 16
 STEM, DEPTH = 3, 6
 #: Documents in a node that needs no more branching.
 LEAF = 32
-#: One-bit sketches of 96 minwise hashes: a pair at the threshold differs in 10 bits or fewer on
-#: average (deviation below 3); pairs with more than this many are not compared in full.
-MOST_BITS = 26
+#: One-bit sketches of 96 minwise hashes: a pair with a similarity of 0.8 differs in 9.6 bits on average
+#: (deviation 2.9); pairs that differ in more than this many are not compared in full.
+MOST_BITS = 24
 
 _SETS = "doc_id {id}, content bigint, check int, n_shingles bigint, shingles binary, low bigint, high bigint, stems array<bigint>, steps array<bigint>"
 _FACTORS = np.random.default_rng(31).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -139,9 +139,10 @@ def _leaves(sets: DataFrame) -> DataFrame:
 def duplicate_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Components (node, component) of distinct shingle sets that are linked to another one.
 
-    First every set is compared with the smallest set of the leaves it is in, which joins most copies
-    at the cost of one comparison each. Leaves that then still hold several components are compared
-    exhaustively, but for pairs that are connected already: these can't change the result.
+    First every set is compared with the smallest set of the leaves it is in, then, where leaves still hold
+    several components, with three random members. This joins most copies at a cost that grows with
+    a leaf's size, not its square. What is still apart is compared exhaustively; only pairs that are
+    connected already are left out, as they can't change the result.
     """
     leaves = _leaves(sets)
     heads = leaves.groupBy("node").agg(F.min("shingles").alias("a"))
@@ -162,22 +163,45 @@ def duplicate_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) -
             pairs.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(words, percent), "a binary, b binary"), "links"
         )
 
-    first = links(near.select("a", "b"))
-    joined = connected_components(first)
+    joined = connected_components(links(near.select("a", "b")))
+    for exhaustive in (False, True):
+        rows = _undecided(leaves, chosen, joined)
+        others = rows.where("component <> main") if exhaustive else _random_members(rows)
+        others = others.select("node", *[F.col(c).alias(f"{c}_b") for c in ("shingles", "low", "high", "component")])
+        differ = F.bit_count(F.col("low").bitwiseXOR(F.col("low_b"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_b")))
+        pairs = rows.join(others, "node").where((F.col("component") != F.col("component_b")) & (differ <= MOST_BITS))
+        ends = [f("shingles", "shingles_b").alias(name) for f, name in ((F.least, "a"), (F.greatest, "b"))]
+        joined = _merged(joined, links(pairs.select(*ends).distinct()))
+    return joined
+
+
+def _undecided(leaves: DataFrame, chosen: DataFrame, joined: DataFrame) -> DataFrame:
+    """Rows of the leaves that hold several components, with each leaf's largest one as ``main``."""
     part = F.coalesce("component", "shingles").alias("component")
     sketches = chosen.join(joined, chosen["shingles"] == joined["node"], "left").select("shingles", "low", "high", part)
     rows = leaves.join(sketches, "shingles")
     main = rows.groupBy("node", "component").count().groupBy("node")
     main = main.agg(F.count("*").alias("parts"), F.max_by("component", F.struct("count", "component")).alias("main"))
-    rows = stored(rows.join(main.where("parts > 1"), "node"), "open")
-    others = rows.where("component <> main").select("node", *[F.col(c).alias(f"{c}_b") for c in ("shingles", "low", "high", "component")])
-    differ = F.bit_count(F.col("low").bitwiseXOR(F.col("low_b"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_b")))
-    open_pairs = rows.join(others, "node").where((F.col("component") != F.col("component_b")) & (differ <= MOST_BITS))
-    open_pairs = open_pairs.select(F.least("shingles", "shingles_b").alias("a"), F.greatest("shingles", "shingles_b").alias("b"))
-    second = links(open_pairs.distinct())
-    if second.isEmpty():
+    return stored(rows.join(main.where("parts > 1"), "node"), "open")
+
+
+def _random_members(rows: DataFrame) -> DataFrame:
+    """Three members of every leaf, drawn by hashes."""
+    member = F.struct("shingles", "low", "high", "component")
+    drawn = [F.min_by(member, F.xxhash64("shingles", "node", F.lit(i))) for i in range(3)]
+    return rows.groupBy("node").agg(F.array_distinct(F.array(*drawn)).alias("drawn")).select("node", F.inline("drawn"))
+
+
+def _merged(joined: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links: the graph of the old components is contracted, not that of their sets."""
+    if links.isEmpty():
         return joined
-    return connected_components(first.union(second))
+    for end in ("a", "b"):
+        links = links.join(joined.withColumnRenamed("node", end), end, "left")
+        links = links.withColumn(end, F.coalesce("component", end)).drop("component")
+    larger = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("larger"))
+    moved = joined.join(larger, "component", "left").select("node", F.coalesce("larger", "component").alias("component"))
+    return stored(moved.union(larger.select("component", "larger")).distinct(), "components")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
