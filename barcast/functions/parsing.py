@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "﻿"
 
 # A decimal number as vendors write it, optionally signed, with an optional exponent.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # An ISO calendar day, exactly four-two-two digits.
 ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -46,7 +45,7 @@ def finite_decimal(raw: Column) -> Column:
     """The value of a field holding a finite decimal number; empty, junk, NaN or infinite gives null.
 
     A field qualifies when it has only digits, sign, point, exponent and blanks, and casts to a
-    finite double; this accepts exactly what ``DECIMAL_PATTERN`` describes without a regex per field.
+    finite double; this accepts plain and scientific decimal notation without a regex per field.
     """
     only_number_chars = F.length(F.translate(raw, DECIMAL_CHARACTERS, "")) == 0
     value = F.when(only_number_chars, raw.try_cast("double"))

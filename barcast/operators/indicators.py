@@ -34,23 +34,11 @@ from barcast.functions.series import (
     by_ticker,
     carried_forward,
     forward_return,
-    full_mean,
-    full_sample_std,
     full_trailing,
     pct_change,
     running_count,
-    running_sum,
 )
 
-# Types of the running sums. Prices and volumes add exactly in fixed point (the scale keeps typical
-# sums within 18 digits, where Spark adds decimals as 64-bit integers), so a halted stretch gives an
-# exact average. Returns, squared returns and close-to-close gains and losses are small next to their
-# window sums, so double running sums lose only about 1e-12 relative, and a run of zeros (a halt, a
-# window without a loss) still adds exactly to zero.
-PRICE_SUM = "decimal(38,8)"
-RETURN_SUM = "double"
-SQUARE_SUM = "double"
-
 EMA_COLUMNS: tuple[str, ...] = ("ema_12", "ema_26", "macd", "macd_signal", "macd_hist")
 
 
@@ -76,8 +64,6 @@ def window_indicators(bars: DataFrame, horizons: dict[str, int] | None = None) -
             t("nc"): running_count(close, w),
             t("nv"): running_count(volume, w),
             t("d"): close - F.lag(close, 1).over(w),
-            t("sc"): running_sum(close, w, PRICE_SUM),
-            t("sv"): running_sum(volume, w, PRICE_SUM),
         }
     )
     d = F.col(t("d"))
@@ -85,8 +71,8 @@ def window_indicators(bars: DataFrame, horizons: dict[str, int] | None = None) -
     cols.update({f"momentum_{n}": pct_change(F.col(t("fc")), w, n) for n in MOMENTUM_LAGS if n not in RETURN_LAGS})
     cols["oc_gap"] = pct_change(F.col(t("fo")), w, 1)
     cols["volume_change"] = pct_change(F.col(t("fv")), w, 1)
-    cols.update({f"ma_{n}": full_mean(F.col(t("sc")), F.col(t("nc")), w, n) for n in MA_WINDOWS})
-    cols["volume_ma_20"] = full_mean(F.col(t("sv")), F.col(t("nv")), w, VOLUME_MA_WINDOW)
+    cols.update({f"ma_{n}": full_trailing(F.avg, close, w, n, F.col(t("nc"))) for n in MA_WINDOWS})
+    cols["volume_ma_20"] = full_trailing(F.avg, volume, w, VOLUME_MA_WINDOW, F.col(t("nv")))
     cols[t("sd20")] = full_trailing(F.stddev_samp, close, w, BOLLINGER_WINDOW, F.col(t("nc")))
     cols[t("gain")] = F.when(d > 0, d).when(d <= 0, F.lit(0.0))
     cols[t("loss")] = F.when(d < 0, -d).when(d >= 0, F.lit(0.0))
@@ -96,23 +82,12 @@ def window_indicators(bars: DataFrame, horizons: dict[str, int] | None = None) -
     stage2 = stage1.withColumns(cols)
 
     r = F.col("return_1d")
-    stage3 = stage2.withColumns(
-        {
-            t("nr"): running_count(r, w),
-            t("s1"): running_sum(r, w, RETURN_SUM),
-            t("s2"): running_sum(r * r, w, SQUARE_SUM),
-            t("sg"): running_sum(F.col(t("gain")), w, RETURN_SUM),
-            t("sl"): running_sum(F.col(t("loss")), w, RETURN_SUM),
-        }
-    )
+    stage3 = stage2.withColumn(t("nr"), running_count(r, w))
     stage4 = stage3.withColumns(
         {
-            **{
-                f"volatility_{n}": full_sample_std(F.col(t("s1")), F.col(t("s2")), F.col(t("nr")), w, n)
-                for n in MA_WINDOWS
-            },
-            t("g"): full_mean(F.col(t("sg")), F.col(t("nd")), w, RSI_WINDOW),
-            t("l"): full_mean(F.col(t("sl")), F.col(t("nd")), w, RSI_WINDOW),
+            **{f"volatility_{n}": full_trailing(F.stddev_samp, r, w, n, F.col(t("nr"))) for n in MA_WINDOWS},
+            t("g"): full_trailing(F.avg, F.col(t("gain")), w, RSI_WINDOW, F.col(t("nd"))),
+            t("l"): full_trailing(F.avg, F.col(t("loss")), w, RSI_WINDOW, F.col(t("nd"))),
         }
     )
     m, sd = F.col("ma_20"), F.col(t("sd20"))

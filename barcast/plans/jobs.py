@@ -6,6 +6,7 @@ job reads those tables and derives all of its work from them.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,15 +19,21 @@ from barcast.operators.horizons import resolve_horizons as resolve_requests
 from barcast.operators.scoring import StoredModel, model_table_check as check_models, read_models
 from barcast.operators.scoring import score_rows as score_with
 from barcast.plans import features as feat
-from barcast.session import read_table
+from barcast.session import checkpoint_root, read_table, scratch_path
 from barcast.sources import bars as bar_source
 from barcast.sources import deliveries
 
 
 def _raw(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    from barcast.session import balanced
+    """Delivered versions and their lines; lines are dealt by file, as the joins and counts on them need."""
+    return read_table(spark, folder, "price_files"), read_table(spark, folder, "price_lines").repartition("file_id")
 
-    return read_table(spark, folder, "price_files"), balanced(read_table(spark, folder, "price_lines"), "file_id")
+
+def _kept(df: DataFrame, name: str, out: str | None) -> DataFrame:
+    """Write a job's table to ``out`` (a new scratch folder by default) and return the written rows."""
+    path = os.path.join(out or scratch_path(df.sparkSession, name), name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def bars_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,9 +57,9 @@ def ticker_from_filename(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.ticker_from_filename(read_table(spark, folder, "price_files"))
 
 
-def file_audit(spark: SparkSession, folder: str) -> DataFrame:
+def file_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load status of every listed file, with the reason it is skipped."""
-    return deliveries.file_audit(*_raw(spark, folder))
+    return _kept(deliveries.file_audit(*_raw(spark, folder)), "file_audit", out)
 
 
 def header_layouts(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,24 +67,28 @@ def header_layouts(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.header_layouts(*_raw(spark, folder))
 
 
-def load_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The validated bar table keyed by ticker and date."""
-    return bars_of(spark, folder).select(*bar_source.BAR_COLUMNS)
+def load_bars(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The validated bar table keyed by ticker and date.
+
+    Writes the bars, the file audit and both quarantines to ``out``; fails when no listed file loads.
+    """
+    path = out or scratch_path(spark, "load")
+    return bar_source.write_load(spark, *_raw(spark, folder), path).select(*bar_source.BAR_COLUMNS)
 
 
-def rejected_dates(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_dates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Data lines of loaded files whose Date is not a real ISO day."""
-    return bar_source.rejected_dates(*_raw(spark, folder))
+    return _kept(bar_source.rejected_dates(*_raw(spark, folder)), "rejected_dates", out)
 
 
-def bad_values(spark: SparkSession, folder: str) -> DataFrame:
+def bad_values(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Present but unreadable price and volume fields of bar-giving lines."""
-    return bar_source.bad_values(*_raw(spark, folder))
+    return _kept(bar_source.bad_values(*_raw(spark, folder)), "bad_values", out)
 
 
-def duplicate_bar_keys(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_bar_keys(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Keys claimed by several candidate lines, with the line that wins."""
-    return bar_source.duplicate_bar_keys(*_raw(spark, folder))
+    return _kept(bar_source.duplicate_bar_keys(*_raw(spark, folder)), "duplicate_bar_keys", out)
 
 
 def late_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,12 +115,12 @@ def approx_load_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _indicator_job(spark: SparkSession, folder: str, columns: Sequence[str], macd: bool = False) -> DataFrame:
+    from barcast.operators.indicators import add_macd, window_indicators
+
     bars = bars_of(spark, folder)
     if macd:
-        table = feat.indicator_table(bars)
+        table = add_macd(bars.select("ticker", "date", "close"))
     else:
-        from barcast.operators.indicators import window_indicators
-
         table = window_indicators(feat.bar_columns(bars))
     return table.select("ticker", "date", *columns)
 
@@ -207,9 +218,9 @@ def latest_bar(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def build_features(spark: SparkSession, folder: str) -> DataFrame:
+def build_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The 41-input feature table, one row per bar."""
-    return feat.build_features(bars_of(spark, folder))
+    return _kept(feat.build_features(bars_of(spark, folder)), "features", out)
 
 
 # Modelling table and datasets
@@ -229,9 +240,9 @@ def time_split(spark: SparkSession, folder: str) -> DataFrame:
     return splits.time_split(bars_of(spark, folder))
 
 
-def modelling_table(spark: SparkSession, folder: str) -> DataFrame:
+def modelling_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Features, seven targets and the split: the table every horizon trains from."""
-    return feat.modelling_table(bars_of(spark, folder))
+    return _kept(feat.modelling_table(bars_of(spark, folder)), "modelling_table", out)
 
 
 def model_rows(spark: SparkSession, folder: str, horizon: str = "month") -> DataFrame:
@@ -284,10 +295,9 @@ def stale_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """Tickers whose latest bar is older than the panel's last date."""
     bars = bars_of(spark, folder)
     last = bars.groupBy("ticker").agg(F.max("date").alias("last_date"))
-    panel_last = bars.agg(F.max("date")).first()[0]
     return (
-        last.where(F.col("last_date") < F.lit(panel_last))
-        .withColumn("panel_last_date", F.lit(panel_last).cast("date"))
+        last.join(F.broadcast(last.agg(F.max("last_date").alias("panel_last_date"))))
+        .where(F.col("last_date") < F.col("panel_last_date"))
         .select(
             "ticker",
             "last_date",
@@ -402,10 +412,20 @@ def holdout_metrics(spark: SparkSession, folder: str, horizon: str = "month") ->
     return metrics.join(present.select("split"), "split", "left_semi")
 
 
-def forecast_latest(spark: SparkSession, folder: str, horizons: Sequence[str] = DEFAULT_HORIZONS) -> DataFrame:
-    """The ranked latest-forecast report for day, week and month."""
-    latest = _latest_features(spark, folder)
-    return report.forecast_report(latest, models_of(spark, folder), list(horizons))
+def forecast_latest(
+    spark: SparkSession, folder: str, horizons: Sequence[str] = DEFAULT_HORIZONS, out: str | None = None
+) -> DataFrame:
+    """The ranked latest-forecast report for day, week and month.
+
+    Writes it to ``out`` as ``predictions.csv``, in order of position, and its first ten rows as ``top``.
+    """
+    from barcast.plans.forecasting import write_csv
+
+    out = out or scratch_path(spark, "forecast_latest")
+    rep = _kept(report.forecast_report(_latest_features(spark, folder), models_of(spark, folder), list(horizons)), "report", out)
+    write_csv(rep.orderBy("position"), os.path.join(out, "predictions.csv"))
+    rep.where("position <= 10").write.mode("overwrite").parquet(os.path.join(out, "top"))
+    return rep
 
 
 def target_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,7 +470,7 @@ def rank_forecasts(spark: SparkSession, folder: str, horizons: Sequence[str] = D
 def top_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-ranked tickers of the report."""
     rep = forecast_latest(spark, folder)
-    return rep.orderBy("position").limit(10).select("position", "ticker", "pred_month", "signal")
+    return rep.where("position <= 10").select("position", "ticker", "pred_month", "signal")
 
 
 def forecast_series(spark: SparkSession, folder: str, horizons: Sequence[str] = DEFAULT_HORIZONS) -> DataFrame:
@@ -489,14 +509,24 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, name)
 
 
-def train_regressor(spark: SparkSession, folder: str, horizon: str = "month") -> DataFrame:
-    """Fit one pooled network for a horizon and return it in the model layout."""
+def model_folder(spark: SparkSession) -> str:
+    """Where training jobs keep their models unless told otherwise: the same folder in every run."""
+    return os.path.join(checkpoint_root(spark), "trained-models")
+
+
+def train_regressor(
+    spark: SparkSession, folder: str, horizon: str = "month", models: str | None = None
+) -> DataFrame:
+    """Fit one pooled network for a horizon and return it in the model layout.
+
+    The model is stored in ``models`` (``model_folder`` by default), where it replaces only its horizon's.
+    """
     from barcast.plans.forecasting import model_frame, modelling_snapshot, store_models
     from barcast.operators.training import train_horizon
 
     frame = modelling_snapshot(bars_of(spark, folder))
     result = train_horizon(frame, horizon)
-    store_models(spark, [result.model], _run_folder(spark, "models"))
+    store_models(spark, [result.model], models or model_folder(spark))
     return model_frame([result.model], spark)
 
 
@@ -509,15 +539,18 @@ def early_stopping_history(spark: SparkSession, folder: str, horizon: str = "mon
     return history_frame(spark, horizon, train_horizon(frame, horizon))
 
 
-def train_horizons(spark: SparkSession, folder: str, horizons: Sequence[str] = DEFAULT_HORIZONS) -> DataFrame:
-    """Train each requested horizon and report its valid and test errors."""
-    from barcast.plans.forecasting import modelling_snapshot, resolve, store_models, write_csv
+def train_horizons(
+    spark: SparkSession, folder: str, horizons: Sequence[str] = DEFAULT_HORIZONS, models: str | None = None
+) -> DataFrame:
+    """Train and store each requested horizon as ``train_regressor`` does; report valid and test errors."""
+    from barcast.plans.forecasting import modelling_snapshot, store_models, write_csv
+    from barcast.operators.horizons import canonical_horizons
     from barcast.plans.forecasting import train_horizons as train_all
 
     out = _run_folder(spark, "train_horizons")
     frame = modelling_snapshot(bars_of(spark, folder))
-    trained = train_all(frame, resolve(horizons))
-    store_models(spark, list(trained.models.values()), f"{out}/models")
+    trained = train_all(frame, canonical_horizons(spark, horizons))
+    store_models(spark, list(trained.models.values()), models or model_folder(spark))
     write_csv(trained.metrics, f"{out}/model_metrics.csv")
     return spark.read.option("header", True).schema(evaluation_schema().split(", ", 1)[1]).csv(
         f"{out}/model_metrics.csv"
@@ -548,7 +581,7 @@ def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_features(spark: SparkSession, folder: str) -> DataFrame:
     """Features before the last landing day's deliveries, refreshed for the tickers that day changed."""
     from barcast.streaming.bar_store import BarStore
-    from barcast.streaming.ingest import refresh_features
+    from barcast.streaming.ingest import changed_tickers, refresh_features
 
     price_files, price_lines = _raw(spark, folder)
     last_day = price_files.agg(F.max(F.to_date("landed_at")).alias("d")).collect()[0]["d"]
@@ -556,10 +589,13 @@ def incremental_features(spark: SparkSession, folder: str) -> DataFrame:
     store = BarStore(spark, f"{root}/bars")
     earlier = price_files.where(F.to_date("landed_at") < F.lit(last_day))
     store.apply(0, earlier, price_lines)
-    before = feat.build_features(store.bars())
+    old_bars = store.bars()
+    before = feat.build_features(old_bars)
     before.write.mode("overwrite").parquet(f"{root}/features/v=0")
-    touched = store.apply(1, price_files.where(F.to_date("landed_at") == F.lit(last_day)), price_lines)
-    touched.write.mode("overwrite").parquet(f"{root}/recomputed/v=1")
-    refreshed = refresh_features(spark.read.parquet(f"{root}/features/v=0"), store.bars(), touched)
+    store.apply(1, price_files.where(F.to_date("landed_at") == F.lit(last_day)), price_lines)
+    store.settle(price_lines)
+    changed_tickers(old_bars, store.bars()).write.mode("overwrite").parquet(f"{root}/recomputed/v=1")
+    changed = spark.read.parquet(f"{root}/recomputed/v=1")
+    refreshed = refresh_features(spark.read.parquet(f"{root}/features/v=0"), store.bars(), changed)
     refreshed.write.mode("overwrite").parquet(f"{root}/features/v=1")
     return spark.read.parquet(f"{root}/features/v=1").select(*feat.FEATURE_TABLE_COLUMNS)

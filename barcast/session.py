@@ -16,33 +16,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def balanced(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores (a file written as one
-    row group reads as one task) by hashing ``key``; a scan that is already split is returned as is.
-
-    Hashing on the key later aggregations group by lets them reuse this partitioning, and every
-    consumer of the same scan reuses the one exchange.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, key)
-    return df
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or one in the warehouse where that is unset.
 
-    The cluster names this folder; jobs never choose a machine-local one on a cluster. Only a
-    local-mode session without the setting (as in tests) gets a fresh temporary folder of its own.
+    Both are folders that all executors of a cluster share; a machine-local one is never chosen.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if spark.sparkContext.master.startswith("local"):
-        import tempfile
-
-        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="barcast-checkpoints-"))
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    return root or ensure_checkpoint_dir(spark, os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_scratch"))
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:

@@ -15,12 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Stands for the content of files that are not UTF-8 text.
+NOT_TEXT = "Date\nnot,readable"
+
+
 def read_price_folder(spark: SparkSession, folder: str, prefix: str = "prices/") -> tuple[DataFrame, DataFrame]:
     """``(price_files, price_lines)`` for the files directly inside ``folder`` named ``*.txt``.
 
     Paths are reported as ``prefix + file name``; ``landed_at`` is the modification time, the file
     id a hash of path and modification time. Lines drop one trailing carriage return; a final
-    newline does not start an extra line.
+    newline does not start an extra line. ``size_bytes`` is what the lines add up to, each with one newline.
+    A file that is not UTF-8 text doesn't stop the read: it becomes a header and one line with more fields,
+    which the file audit reports as bad.
     """
     glob = os.path.join(folder, "*.txt")
     raw = (
@@ -30,7 +36,9 @@ def read_price_folder(spark: SparkSession, folder: str, prefix: str = "prices/")
             F.concat(F.lit(prefix), F.substring_index("path", "/", -1)).alias("path"),
             F.col("modificationTime").alias("landed_at"),
             F.col("length").alias("size_bytes"),
-            F.decode("content", "UTF-8").alias("body"),
+            F.when(F.is_valid_utf8(F.col("content").cast("string")), F.col("content").cast("string"))
+            .otherwise(F.lit(NOT_TEXT))
+            .alias("body"),
         )
         .unionByName(_empty_files(spark, glob, prefix))
         .withColumn("file_id", F.xxhash64("path", "landed_at"))
@@ -41,6 +49,8 @@ def read_price_folder(spark: SparkSession, folder: str, prefix: str = "prices/")
             F.split(F.regexp_replace("body", "\n$", ""), "\n", -1)
         ),
     ).withColumn("all_lines", F.transform("all_lines", lambda s: F.regexp_replace(s, "\r$", "")))
+    length = F.aggregate("all_lines", F.lit(0).cast("bigint"), lambda n, s: n + F.octet_length(s) + 1)
+    split = split.withColumn("size_bytes", length)
     files = split.select(
         "file_id", "path", "landed_at", "size_bytes", F.try_element_at("all_lines", F.lit(1)).alias("header")
     )

@@ -11,6 +11,7 @@ Layout under ``root``::
     batches/<id>/bars/bucket=<k>/
     batches/<id>/audit/                   audit rows of the paths this batch changed
     batches/<id>/applied/                 the versions this batch applied
+    batches/<id>/waiting/                 versions whose lines had not all arrived by then
     commits/batch=<id>/                   commit marker: the buckets this batch rewrote
 
 A batch is visible only once its commit marker is written, so a job that dies mid-batch leaves no
@@ -32,6 +33,7 @@ from barcast.sources.bars import keep_first_candidate
 from barcast.sources.deliveries import audit_from, parse_lines, version_status
 
 VERSION_COLUMNS = ("file_id", "path", "landed_at", "size_bytes", "header")
+VERSION_SCHEMA = "file_id bigint, path string, landed_at timestamp, size_bytes bigint, header string"
 
 
 def bucket_of(ticker, buckets: int):
@@ -64,10 +66,8 @@ class BarStore:
         return os.path.join(self.root, *[str(p) for p in parts])
 
     def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._path("commits"))
-        except Exception:
-            return None
+        path = self._path("commits")
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def committed_batches(self) -> list[int]:
         commits = self.commits()
@@ -120,19 +120,31 @@ class BarStore:
 
     # Applying deliveries
 
-    def apply(self, batch_id: int, versions: DataFrame, price_lines: DataFrame) -> DataFrame:
+    def waiting(self) -> DataFrame:
+        """Versions that were delivered but not applied yet, as their lines are incomplete."""
+        batches = self.committed_batches()
+        if not batches:
+            return self.spark.createDataFrame([], VERSION_SCHEMA)
+        return self.spark.read.schema(VERSION_SCHEMA).parquet(self._path("batches", batches[-1], "waiting"))
+
+    def apply(self, batch_id: int, versions: DataFrame, price_lines: DataFrame, wait: bool = True) -> DataFrame:
         """Apply a batch of delivered versions; returns the tickers whose bars may have changed.
 
-        Versions already applied, and versions whose lines are incomplete, are left out (an
-        incomplete version is applied by a later batch that offers it again once its lines are in).
-        Per path, the latest landed version among the live one and the batch's becomes live.
+        Versions already applied are left out. A version whose lines are incomplete waits in the store, and
+        every later batch tries it again; with ``wait`` false it is applied with the lines it has. Per
+        path, the latest landed version among the live one and the batch's becomes live. A batch that was
+        committed before changes nothing but returns its tickers again, so that work that follows a batch
+        can be repeated after a crash.
         """
-        none = self.spark.createDataFrame([], "ticker string")
         if batch_id in self.committed_batches():
-            return none
-        versions = versions.select(*VERSION_COLUMNS)
+            return self._touched_tickers(batch_id)
         applied = self.applied()
-        fresh = complete_versions(versions.join(applied.select("file_id"), "file_id", "left_anti"), price_lines)
+        offered = versions.select(*VERSION_COLUMNS).unionByName(self.waiting()).dropDuplicates(["file_id"])
+        offered = offered.join(applied.select("file_id"), "file_id", "left_anti").select(*VERSION_COLUMNS)
+        fresh = complete_versions(offered, price_lines) if wait else offered
+        offered.join(fresh.select("file_id"), "file_id", "left_anti").select(*VERSION_COLUMNS).write.mode(
+            "overwrite"
+        ).parquet(self._path("batches", batch_id, "waiting"))
         listed = fresh.where(is_listed(F.col("path")))
         live = self.audit().select("path", "file_id").join(applied.select("file_id", "landed_at"), "file_id")
         contenders = listed.select("path", "file_id", "landed_at").unionByName(
@@ -152,6 +164,17 @@ class BarStore:
         finally:
             status.unpersist()
 
+    def settle(self, price_lines: DataFrame) -> tuple[int, DataFrame] | None:
+        """Apply the versions that still wait, with the lines they have, as the batch after the last one.
+
+        To be called when no more lines are expected. Returns the batch and its tickers, or None if nothing waited.
+        """
+        waiting = self.waiting()
+        if waiting.isEmpty():
+            return None
+        batch_id = self.committed_batches()[-1] + 1
+        return batch_id, self.apply(batch_id, waiting, price_lines, wait=False)
+
     def _touched_tickers(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self._path("batches", batch_id, "tickers"))
 
@@ -175,20 +198,20 @@ class BarStore:
             new = valid_candidates(lines).withColumn("bucket", bucket_of(F.col("ticker"), self.buckets))
             merged = old.select(*CANDIDATE_COLUMNS).unionByName(new.select(*CANDIDATE_COLUMNS))
             merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/candidates")
-            written = self.spark.read.parquet(f"{base}/candidates")
+            written = self.spark.read.schema(CANDIDATE_SCHEMA).parquet(f"{base}/candidates")
             bars = keep_first_candidate(written).withColumn("bucket", bucket_of(F.col("ticker"), self.buckets))
             bars.write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/bars")
             for k in touched:
                 for table, schema in (("candidates", CANDIDATE_SCHEMA), ("bars", BAR_SCHEMA)):
                     folder = f"{base}/{table}/bucket={k}"
-                    if not _exists(self.spark, folder):
+                    if not path_exists(self.spark, folder):
                         files_schema = schema.rsplit(", bucket int", 1)[0]
                         self.spark.createDataFrame([], files_schema).write.mode("overwrite").parquet(folder)
         marker = self.spark.createDataFrame([(k,) for k in touched] or [(-1,)], "bucket int")
         marker.write.mode("overwrite").parquet(self._path("commits", f"batch={batch_id}"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -212,13 +235,4 @@ AUDIT_SCHEMA = (
     "path string, file_id bigint, landed_at timestamp, status string, missing_columns array<string>, "
     "data_lines bigint, bars bigint, batch int"
 )
-APPLIED_SCHEMA = (
-    "file_id bigint, path string, landed_at timestamp, size_bytes bigint, header string, batch int"
-)
-
-
-def delivery_batches(price_files: DataFrame) -> list:
-    """Distinct landing days in order: the natural batches of a replayed delivery log."""
-    days = price_files.select(F.to_date("landed_at").alias("day")).distinct().orderBy("day")
-    return [r["day"] for r in days.collect()]
-
+APPLIED_SCHEMA = f"{VERSION_SCHEMA}, batch int"

@@ -1,5 +1,7 @@
 import datetime as dt
 import os
+import statistics
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -100,45 +102,104 @@ def test_tickers_do_not_affect_each_other(spark):
     assert alone == together
 
 
-def _pandas_features(bars: pd.DataFrame) -> pd.DataFrame:
-    """The 41 inputs restated with pandas per ticker (rolling windows, pct_change with padding)."""
+def _ratio(a, b):
+    """a / b, or None where either is missing or b is zero."""
+    return None if a is None or b is None or b == 0 else a / b
+
+
+def _less_one(x):
+    return None if x is None else x - 1
+
+
+def _exponential(values, span):
+    """The recurrence for exponential averages: each missing value in between weakens the old average once more."""
+    share, old, weight, out = 2 / (span + 1), None, 1.0, []
+    for x in values:
+        weight *= 1 - share
+        if x is not None:
+            old = x if old is None else (weight * old + share * x) / (weight + share)
+            weight = 1.0
+        out.append(old)
+    return out
+
+
+def _expected_row(i, bar, known, changes, moves):
+    """Inputs of bar ``i``: ``bar`` has the raw series, ``known`` the last value so far of each."""
+    row = {}
+
+    def last(series, n):
+        """The full window of n values that ends at bar i, or None."""
+        part = series[max(0, i + 1 - n) : i + 1]
+        return part if len(part) == n and None not in part else None
+
+    def change(name, n):
+        return _less_one(_ratio(known[name][i], known[name][i - n])) if i >= n else None
+
+    close = bar["close"][i]
+    for n in (1, 5, 20, 60):
+        row[f"return_{n}d"] = change("close", n)
+    for n in (10, 20, 60):
+        row[f"momentum_{n}"] = change("close", n)
+    for n in (5, 10, 20, 50, 100, 200):
+        closes, returns = last(bar["close"], n), last(changes, n)
+        row[f"ma_{n}"] = None if closes is None else statistics.fmean(closes)
+        row[f"close_vs_ma_{n}"] = _less_one(_ratio(close, row[f"ma_{n}"]))
+        row[f"volatility_{n}"] = None if returns is None else float(np.std(returns, ddof=1))
+    volumes, recent = last(bar["volume"], 20), last(moves, 14)
+    row["volume_ma_20"] = None if volumes is None else statistics.fmean(volumes)
+    row["volume_vs_ma20"] = _less_one(_ratio(bar["volume"][i], row["volume_ma_20"]))
+    row["oc_gap"], row["volume_change"] = change("open", 1), change("volume", 1)
+    if None not in (bar["high"][i], bar["low"][i]):
+        row["hl_range"] = _ratio(bar["high"][i] - bar["low"][i], close)
+    row["co_range"] = _less_one(_ratio(close, bar["open"][i]))
+    if recent is not None:
+        up, down = sum(m for m in recent if m > 0), -sum(m for m in recent if m < 0)
+        row["rsi_14"] = 100 * up / (up + down) if down else None
+    closes = last(bar["close"], 20)
+    if closes is not None and len(set(closes)) > 1:
+        row["bollinger_pos"] = 0.5 + (close - row["ma_20"]) / (4 * float(np.std(closes, ddof=1)))
+    return row
+
+
+def _expected_features(bars: pd.DataFrame) -> pd.DataFrame:
+    """The 41 inputs of every bar, each computed on its own from the bars it covers."""
     out = []
-    for _, g in bars.sort_values(["ticker", "date"]).groupby("ticker"):
-        g = g.copy()
-        c, o, v = g["close"], g["open"], g["volume"]
-        pct = lambda s, n: s.ffill() / s.ffill().shift(n).replace(0, np.nan) - 1
-        for n in (1, 5, 20, 60):
-            g[f"return_{n}d"] = pct(c, n)
-        for n in (5, 10, 20, 50, 100, 200):
-            g[f"ma_{n}"] = c.rolling(n).mean()
-            g[f"volatility_{n}"] = g["return_1d"].rolling(n).std()
-            g[f"close_vs_ma_{n}"] = c / g[f"ma_{n}"].replace(0, np.nan) - 1
-        g["hl_range"] = (g["high"] - g["low"]) / c.replace(0, np.nan)
-        g["co_range"] = (c - o) / o.replace(0, np.nan)
-        g["oc_gap"] = pct(o, 1)
-        g["volume_change"] = pct(v, 1)
-        g["volume_ma_20"] = v.rolling(20).mean()
-        g["volume_vs_ma20"] = v / g["volume_ma_20"].replace(0, np.nan) - 1
-        g["momentum_10"], g["momentum_20"], g["momentum_60"] = pct(c, 10), pct(c, 20), pct(c, 60)
-        d = c.diff()
-        gain = d.where(d.isna() | (d > 0), 0.0)
-        loss = (-d).where(d.isna() | (d < 0), 0.0)
-        rs = gain.rolling(14).mean() / loss.rolling(14).mean().replace(0, np.nan)
-        g["rsi_14"] = 100 - 100 / (1 + rs)
-        e12 = c.ewm(span=12, adjust=False).mean()
-        e26 = c.ewm(span=26, adjust=False).mean()
-        g["macd"] = e12 - e26
-        g["macd_signal"] = g["macd"].ewm(span=9, adjust=False).mean()
-        g["macd_hist"] = g["macd"] - g["macd_signal"]
-        m, sd = c.rolling(20).mean(), c.rolling(20).std()
-        width = (m + 2 * sd) - (m - 2 * sd)
-        g["bollinger_pos"] = (c - (m - 2 * sd)) / width.replace(0, np.nan)
-        out.append(g)
-    return pd.concat(out).replace([np.inf, -np.inf], np.nan)
+    for ticker, group in bars.sort_values(["ticker", "date"]).groupby("ticker"):
+        names = ("open", "high", "low", "close", "volume")
+        bar = {n: [None if pd.isna(x) else float(x) for x in group[n]] for n in names}
+        known = {n: list(accumulate(bar[n], lambda old, x: old if x is None else x)) for n in names}
+        close, before = bar["close"], [None, *bar["close"][:-1]]
+        moves = [None if None in pair else pair[0] - pair[1] for pair in zip(close, before)]
+        changes = [None, *[_less_one(_ratio(b, a)) for a, b in zip(known["close"], known["close"][1:])]]
+        fast, slow = _exponential(close, 12), _exponential(close, 26)
+        macd = [None if a is None else a - b for a, b in zip(fast, slow)]
+        signal = _exponential(macd, 9)
+        for i, date in enumerate(group["date"]):
+            row = {n: bar[n][i] for n in names} | _expected_row(i, bar, known, changes, moves)
+            gap = None if macd[i] is None else macd[i] - signal[i]
+            out.append(row | {"ticker": ticker, "date": date, "macd": macd[i], "macd_signal": signal[i], "macd_hist": gap})
+    return pd.DataFrame(out).astype({c: "float64" for c in INPUT_COLUMNS})
+
+
+def test_one_odd_value_leaves_no_trace(spark):
+    rng = np.random.default_rng(3)
+    closes = [float(100 + x) for x in rng.normal(size=330)]
+    volumes = [float(x) for x in rng.integers(1, 1000, 330)]
+    closes[40], volumes[50] = 0.0001, 1e31
+    bars = _bars(spark, closes, volumes=volumes)
+    got = {r["date"]: r for r in window_indicators(bars).collect()}
+    want = _expected_features(bars.toPandas())
+    for _, row in want.iterrows():
+        for name in ("volatility_20", "ma_20", "volume_ma_20", "rsi_14", "bollinger_pos"):
+            value = got[row["date"]][name]
+            assert (value is None) == pd.isna(row[name])
+            assert value is None or abs(value - row[name]) <= 1e-9 * max(1, abs(row[name])), (name, row["date"])
+    small = _column(window_indicators(_bars(spark, [3e-9] * 5)), "ma_5")
+    assert abs(small[-1] - 3e-9) < 1e-20
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_feature_table_matches_pandas(spark, data_dir, scale):
+def test_feature_table_matches_expected(spark, data_dir, scale):
     from barcast.sources.bars import load_bars
 
     folder = os.path.join(data_dir, scale)
@@ -146,7 +207,7 @@ def test_feature_table_matches_pandas(spark, data_dir, scale):
     lines = spark.read.parquet(os.path.join(folder, "price_lines.parquet"))
     bars = load_bars(files, lines)
     got = build_features(bars).toPandas().sort_values(["ticker", "date"]).reset_index(drop=True)
-    want = _pandas_features(bars.toPandas()).sort_values(["ticker", "date"]).reset_index(drop=True)
+    want = _expected_features(bars.toPandas()).sort_values(["ticker", "date"]).reset_index(drop=True)
     assert len(got) == len(want)
     for col in INPUT_COLUMNS:
         g, w = got[col].astype("float64").to_numpy(), want[col].astype("float64").to_numpy()
@@ -155,7 +216,7 @@ def test_feature_table_matches_pandas(spark, data_dir, scale):
         assert np.allclose(g[ok], w[ok], rtol=1e-7, atol=1e-9), col
 
 
-def test_feature_null_counts_match_pandas(spark, data_dir):
+def test_feature_null_counts_match_expected(spark, data_dir):
     from barcast.constants import HORIZONS
     from barcast.operators.dataset import feature_null_counts
     from barcast.plans.features import modelling_frame
@@ -166,7 +227,7 @@ def test_feature_null_counts_match_pandas(spark, data_dir):
     lines = spark.read.parquet(os.path.join(folder, "price_lines.parquet"))
     bars = load_bars(files, lines)
     got = {r["column"]: r for r in feature_null_counts(modelling_frame(bars, positions=True)).collect()}
-    pdf = _pandas_features(bars.toPandas()).sort_values(["ticker", "date"]).reset_index(drop=True)
+    pdf = _expected_features(bars.toPandas()).sort_values(["ticker", "date"]).reset_index(drop=True)
     pdf["pos"] = pdf.groupby("ticker").cumcount() + 1
     for name, h in HORIZONS.items():
         nxt = pdf.groupby("ticker")["close"].shift(-h)
@@ -179,7 +240,7 @@ def test_feature_null_counts_match_pandas(spark, data_dir):
         assert got[col]["first_complete"] == (None if pd.isna(first) else int(first)), col
 
 
-def test_split_row_counts_match_pandas(spark, data_dir):
+def test_split_row_counts_match_expected(spark, data_dir):
     from barcast.constants import HORIZONS
     from barcast.operators.dataset import split_row_counts
     from barcast.plans.features import modelling_frame
@@ -190,7 +251,7 @@ def test_split_row_counts_match_pandas(spark, data_dir):
     lines = spark.read.parquet(os.path.join(folder, "price_lines.parquet"))
     bars = load_bars(files, lines)
     got = {r["horizon"]: r for r in split_row_counts(modelling_frame(bars)).collect()}
-    pdf = _pandas_features(bars.toPandas()).sort_values(["ticker", "date"]).reset_index(drop=True)
+    pdf = _expected_features(bars.toPandas()).sort_values(["ticker", "date"]).reset_index(drop=True)
     dates = sorted(pdf["date"].unique())
     a, b = int(len(dates) * 0.7), int(len(dates) * (0.7 + 0.15))
     label = {d: ("train" if i < a else "valid" if i < b else "test") for i, d in enumerate(dates)}

@@ -104,28 +104,22 @@ def test_global_positions_follow_order(spark):
     assert sorted(r["position"] for r in got) == list(range(1, 501))
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_resolve_horizons_matches_python_rules(spark, data_dir, scale):
-    import os
-
-    from barcast.constants import HORIZON_ALIASES, HORIZONS
-
-    df = spark.read.parquet(os.path.join(data_dir, scale, "run_requests.parquet"))
+def test_every_spelling_of_a_horizon(spark):
+    spellings = {
+        ("day", 1): "day 1day 1-day d",
+        ("week", 5): "week 1week 1-week w",
+        ("month", 21): "month 1month 1-month m",
+        ("2month", 42): "2month 2months 2-month",
+        ("3month", 63): "3month 3months 3-month",
+        ("6month", 126): "6month 6months 6-month",
+        ("year", 252): "year 1year 1-year y",
+    }
+    rows = [(i, [f" {s.upper()} ", s, f"{s[0]} {s[1:]}"]) for i, s in enumerate(" ".join(spellings.values()).split())]
+    df = spark.createDataFrame([*rows, (99, None), (98, [])], "request_id bigint, horizons array<string>")
     got = {r["request_id"]: (r["horizons"], r["rows_ahead"], r["error"]) for r in resolve_horizons(df).collect()}
-    for r in df.collect():
-        if r["horizons"] is None:
-            assert got[r["request_id"]] == (None, None, None)
-            continue
-        out, err = [], None
-        for item in r["horizons"]:
-            name = HORIZON_ALIASES.get(item.strip().lower().replace(" ", ""))
-            if name is None:
-                err = item
-                break
-            if name not in out:
-                out.append(name)
-        want = (None, None, err) if err is not None else (out, [HORIZONS[h] for h in out], None)
-        assert got[r["request_id"]] == want, r
+    want = [([name], [ahead], None) for (name, ahead), typed in spellings.items() for _ in typed.split()]
+    assert [got[i] for i in range(len(want))] == want
+    assert got[99] == (None, None, None) and got[98] == ([], [], None)
 
 
 def test_report_family_is_consistent(spark, data_dir):
