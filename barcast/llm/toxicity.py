@@ -58,9 +58,18 @@ class SubwordModel:
         return (self.embeddings @ (self.layer[:, 1] - self.layer[:, 0])).astype(np.float32)
 
 
-def _telling(bags: list, labels: np.ndarray) -> np.ndarray:
+def _bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """A text's buckets, and each one's share of its subwords in per cent."""
+    found = [h[ok] for h, ok, _ in subwords(pa.array([text], pa.string()))]
+    buckets, counts = np.unique(np.concatenate(found), return_counts=True)
+    return buckets, (counts * (100 / max(1, counts.sum()))).astype(np.float32)
+
+
+def _telling(texts: list[str | None], labels: np.ndarray) -> np.ndarray:
     """Buckets whose presence depends on the class by more than chance explains among so many buckets."""
-    hits = np.stack([np.bincount(np.concatenate([b for (b, _), y in zip(bags, labels, strict=True) if y == c]), minlength=BUCKETS) for c in (0, 1)])
+    hits = np.zeros((2, BUCKETS))
+    for text, label in zip(texts, labels, strict=True):
+        hits[label, _bag(text)[0]] += 1
     sizes = np.bincount(labels, minlength=2)[:, None]
     seen = hits.sum(0)
     gain = 0
@@ -84,15 +93,14 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 40, batch: i
     if not share.all():
         model.bias[:] = (-4, 4) if share[1] else (4, -4)
         return model
-    bags = []
-    for text in texts:
-        found = [h[ok] for h, ok, _ in subwords(pa.array([text], pa.string()))]
-        buckets, counts = np.unique(np.concatenate(found), return_counts=True)
-        bags.append((buckets.astype(np.int32), (counts * (100 / max(1, counts.sum()))).astype(np.float32)))
-    kept = _telling(bags, labels)
+    kept = _telling(texts, labels)
     slot = np.full(BUCKETS, -1, np.int32)
     slot[kept] = np.arange(len(kept))
-    bags = [(slot[b][slot[b] >= 0], c[slot[b] >= 0]) for b, c in bags]
+    bags = []  # of kept buckets only: the whole bags of all texts would fill the memory
+    for text in texts:
+        buckets, shares = _bag(text)
+        known = slot[buckets] >= 0
+        bags.append((slot[buckets[known]], shares[known]))
     balance = np.sqrt(0.5 / share)[labels]
     params = [random.normal(0, 0.1, (len(kept), DIMENSIONS)), random.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)]
     means, squares = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
