@@ -11,6 +11,7 @@ confirmed on the complete shingle sets.
 from __future__ import annotations
 
 import hashlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,10 @@ TREES = 16
 STEM, DEPTH = 3, 6
 #: Documents in a node that needs no more branching.
 LEAF = 32
-#: One-bit sketches of 96 minwise hashes: a pair with a similarity of 0.8 differs in 9.6 bits on average
-#: (deviation 2.9); pairs that differ in more than this many are not compared in full.
-MOST_BITS = 24
+#: Shingles of the sets that a task compares with each other, or with those of another block.
+BLOCK = 1 << 20
 
-_SETS = "doc_id {id}, content bigint, check int, n_shingles bigint, shingles binary, low bigint, high bigint, stems array<bigint>, steps array<bigint>"
+_SETS = "doc_id {id}, content bigint, check int, n_shingles bigint, shingles binary, stems array<bigint>, steps array<bigint>"
 _FACTORS = np.random.default_rng(31).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -55,8 +55,8 @@ def shingle_hashes(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray
 
 def _describe(words: int, id_type: pa.DataType):
     schema = pa.schema(
-        [("doc_id", id_type), ("content", pa.int64()), ("check", pa.int32()), ("n_shingles", pa.int64()), ("shingles", pa.binary()), ("low", pa.int64())]
-        + [("high", pa.int64()), ("stems", pa.list_(pa.int64())), ("steps", pa.list_(pa.int64()))]
+        [("doc_id", id_type), ("content", pa.int64()), ("check", pa.int32()), ("n_shingles", pa.int64())]
+        + [("shingles", pa.binary()), ("stems", pa.list_(pa.int64())), ("steps", pa.list_(pa.int64()))]
     )
 
     def rows(ids, content, check, column):
@@ -72,8 +72,6 @@ def _describe(words: int, id_type: pa.DataType):
             for k, factor in enumerate(_FACTORS):
                 least[k, some] = np.minimum.reduceat(hashes * factor, ends[some])
         least = mixed(least)
-        bits = np.packbits((least & np.uint64(1)).astype(np.uint8), axis=0)
-        bits = np.concatenate((bits, np.zeros((16 - len(bits), len(column)), np.uint8))).T.copy().view(np.int64)
         levels = least.reshape(TREES, DEPTH, -1)
         path = np.repeat(np.arange(1, TREES + 1, dtype=np.uint64)[:, None], len(column), 1)
         nodes = []
@@ -83,7 +81,7 @@ def _describe(words: int, id_type: pa.DataType):
         stems = nodes[STEM - 1].T.copy().view(np.int64)
         steps = np.stack(nodes[STEM:], axis=1).reshape(-1, len(column)).T.copy().view(np.int64)
         lists = lambda x: pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.ravel())
-        columns = [ids, content, check, sizes, pa.array(keys, pa.binary()), bits[:, 0].copy(), bits[:, 1].copy(), lists(stems), lists(steps)]
+        columns = [ids, content, check, sizes, pa.array(keys, pa.binary()), lists(stems), lists(steps)]
         return pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], schema=schema)
 
     def run(batches):
@@ -94,27 +92,87 @@ def _describe(words: int, id_type: pa.DataType):
     return run
 
 
-def _confirm(words: int, percent: int):
-    """Keep pairs whose complete shingle sets reach the similarity."""
-    schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
+def _shingle_sets(words: int):
+    """Rows (shingles, n, hashes) from rows (shingles, text): the distinct shingle hashes, sorted."""
+    schema = pa.schema([("shingles", pa.binary()), ("n", pa.int64()), ("hashes", pa.binary())])
 
     def run(batches):
-        known = {}
+        for batch in batches:
+            for start, column in passes(batch.column(1), 1 << 20):
+                hashes, ends = shingle_hashes(column, words)
+                own = [np.unique(hashes[i:j]) for i, j in pairwise(ends)]
+                sizes = pa.array([len(x) for x in own], pa.int64())
+                columns = [batch.column(0).slice(start, len(column)), sizes, pa.array([x.tobytes() for x in own], pa.binary())]
+                yield pa.record_batch(columns, schema=schema)
+
+    return run
 
-        def shingles(key, text):
-            if key not in known:
-                if len(known) >= 64:
-                    known.clear()
-                known[key] = np.unique(shingle_hashes(pa.array([text], pa.string()), words)[0])
-            return known[key]
 
+def _confirm(percent: int):
+    """Keep pairs (a, b) whose complete shingle sets reach the similarity."""
+
+    def run(batches):
         for batch in batches:
             keep = []
-            for a, b, x, y in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
-                x, y = shingles(a, x), shingles(b, y)
+            for x, y in zip(batch.column(2), batch.column(3), strict=True):
+                x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (x, y))
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield pa.record_batch([batch.column(0), batch.column(1)], schema=schema).filter(pa.array(keep, pa.bool_()))
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
+def _groups(batches):
+    """The rows of each run of equal values in the first column, as one batch."""
+    held = []
+    for batch in batches:
+        keys = batch.column(0).to_numpy()
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(keys)] if len(keys) else []):
+            if held and held[0].column(0)[0].as_py() != keys[start]:
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _spanning_links(sizes: np.ndarray, hashes: np.ndarray, parts: np.ndarray, percent: int):
+    """Compare all sets of a node; yield links (i, j) until no further link could join two ``parts``.
+
+    Sets of the largest part come last, so the comparison ends once only they are left.
+    """
+    tokens = np.unique(hashes, return_inverse=True)[1]
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    marked = np.zeros(len(hashes), np.int32)
+    for i in range(len(sizes) - 1):
+        if (parts[i:] == parts[i]).all():
+            continue
+        own = tokens[ends[i] : ends[i + 1]]
+        marked[own] = 1
+        common = np.add.reduceat(marked[tokens[ends[i + 1] :]], ends[i + 1 : -1] - ends[i + 1])
+        marked[own] = 0
+        alike = 100 * common.astype(np.int64) >= percent * (sizes[i] + sizes[i + 1 :] - common)
+        for j in np.flatnonzero(alike) + i + 1:
+            if parts[i] != parts[j]:
+                yield i, j
+                parts[parts == parts[j]] = parts[i]
+
+
+def _compare_nodes(percent: int):
+    """Links (a, b) between the sets of every group of rows (group, shingles, component, n, hashes)."""
+    schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
+
+    def run(batches):
+        for group in _groups(batches):
+            parts = group.column(2).dictionary_encode().indices.to_numpy()
+            order = np.argsort(np.bincount(parts)[parts], kind="stable")
+            group, parts = group.take(pa.array(order)), parts[order].copy()
+            hashes = np.frombuffer(b"".join(x.as_buffer() for x in group.column(4)), np.uint64)
+            links = list(_spanning_links(group.column(3).to_numpy(), hashes, parts, percent))
+            if links:
+                yield pa.record_batch([group.column(1).take(pa.array(end)) for end in zip(*links, strict=True)], schema=schema)
 
     return run
 
@@ -139,10 +197,9 @@ def _leaves(sets: DataFrame) -> DataFrame:
 def duplicate_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Components (node, component) of distinct shingle sets that are linked to another one.
 
-    First every set is compared with the smallest set of the leaves it is in, then, where leaves still hold
-    several components, with three random members. This joins most copies at a cost that grows with
-    a leaf's size, not its square. What is still apart is compared exhaustively; only pairs that are
-    connected already are left out, as they can't change the result.
+    First every set is compared with the smallest set of the leaves it is in. This joins most copies at
+    a cost that grows with a leaf's size, not its square. Leaves that still hold several components are
+    then compared exhaustively, each inside a task that returns only links between components.
     """
     leaves = _leaves(sets)
     heads = leaves.groupBy("node").agg(F.min("shingles").alias("a"))
@@ -150,46 +207,42 @@ def duplicate_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) -
     near = stored(near.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")), "pairs")
 
     members = leaves.select("shingles").distinct()
-    chosen = sets.join(members, "shingles", "left_semi").groupBy("shingles")
-    chosen = chosen.agg(F.min(F.struct("content", "check")).alias("of"), F.first("low").alias("low"), F.first("high").alias("high"))
-    chosen = stored(chosen.select("shingles", "low", "high", "of.*"), "sketches")
-    texts = docs.join(chosen.select("content", "check", F.col("shingles").alias("wanted")), ["content", "check"])
-    texts = stored(texts.select("wanted", "text").dropDuplicates(["wanted"]), "texts")
-
-    def links(pairs):
-        pairs = pairs.join(texts.select(F.col("wanted").alias("a"), F.col("text").alias("text_a")), "a")
-        pairs = pairs.join(texts.select(F.col("wanted").alias("b"), F.col("text").alias("text_b")), "b")
-        return stored(
-            pairs.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(words, percent), "a binary, b binary"), "links"
-        )
-
-    joined = connected_components(links(near.select("a", "b")))
-    for exhaustive in (False, True):
-        rows = _undecided(leaves, chosen, joined)
-        others = rows.where("component <> main") if exhaustive else _random_members(rows)
-        others = others.select("node", *[F.col(c).alias(f"{c}_b") for c in ("shingles", "low", "high", "component")])
-        differ = F.bit_count(F.col("low").bitwiseXOR(F.col("low_b"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_b")))
-        pairs = rows.join(others, "node").where((F.col("component") != F.col("component_b")) & (differ <= MOST_BITS))
-        ends = [f("shingles", "shingles_b").alias(name) for f, name in ((F.least, "a"), (F.greatest, "b"))]
-        joined = _merged(joined, links(pairs.select(*ends).distinct()))
-    return joined
-
-
-def _undecided(leaves: DataFrame, chosen: DataFrame, joined: DataFrame) -> DataFrame:
-    """Rows of the leaves that hold several components, with each leaf's largest one as ``main``."""
-    part = F.coalesce("component", "shingles").alias("component")
-    sketches = chosen.join(joined, chosen["shingles"] == joined["node"], "left").select("shingles", "low", "high", part)
-    rows = leaves.join(sketches, "shingles")
-    main = rows.groupBy("node", "component").count().groupBy("node")
-    main = main.agg(F.count("*").alias("parts"), F.max_by("component", F.struct("count", "component")).alias("main"))
-    return stored(rows.join(main.where("parts > 1"), "node"), "open")
-
-
-def _random_members(rows: DataFrame) -> DataFrame:
-    """Three members of every leaf, drawn by hashes."""
-    member = F.struct("shingles", "low", "high", "component")
-    drawn = [F.min_by(member, F.xxhash64("shingles", "node", F.lit(i))) for i in range(3)]
-    return rows.groupBy("node").agg(F.array_distinct(F.array(*drawn)).alias("drawn")).select("node", F.inline("drawn"))
+    chosen = sets.join(members, "shingles", "left_semi").groupBy("shingles").agg(F.min(F.struct("content", "check")).alias("of"))
+    texts = docs.join(chosen.select("shingles", "of.*"), ["content", "check"]).select("shingles", "text")
+    texts = texts.dropDuplicates(["shingles"])
+    hashed = stored(texts.mapInArrow(_shingle_sets(words), "shingles binary, n bigint, hashes binary"), "sets")
+
+    pairs = near.select("a", "b")
+    for end in ("a", "b"):
+        pairs = pairs.join(hashed.select(F.col("shingles").alias(end), F.col("hashes").alias(f"hashes_{end}")), end)
+    pairs = pairs.select("a", "b", "hashes_a", "hashes_b").mapInArrow(_confirm(percent), "a binary, b binary")
+    joined = connected_components(stored(pairs, "links"))
+
+    rows = _undecided(leaves, hashed.select("shingles", "n"), joined)
+    rows = rows.join(hashed.select("shingles", "n", "hashes"), "shingles").select("group", "shingles", "component", "n", "hashes")
+    rows = rows.repartition("group").sortWithinPartitions("group")
+    return _merged(joined, stored(rows.mapInArrow(_compare_nodes(percent), "a binary, b binary"), "links"))
+
+
+def _undecided(leaves: DataFrame, sizes: DataFrame, joined: DataFrame) -> DataFrame:
+    """Rows (group, shingles, component) of the leaves that hold several components.
+
+    Leaves with the same members count once. A leaf with more than ``BLOCK`` shingles is cut into blocks,
+    and every two blocks form a group, so that no task holds a whole crowd.
+    """
+    parts = sizes.join(joined, sizes["shingles"] == joined["node"], "left")
+    parts = parts.select("shingles", "n", F.coalesce("component", "shingles").alias("component"))
+    rows = stored(leaves.join(parts, "shingles"), "open")
+    members = [F.bit_xor(F.xxhash64("shingles", F.lit(i))).alias(f"members_{i}") for i in range(2)]
+    nodes = rows.groupBy("node").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.sum("n").alias("total"), *members
+    )
+    nodes = nodes.where("least <> most").groupBy("members_0", "members_1", "total").agg(F.min("node").alias("node"))
+    nodes = nodes.select("node", F.ceil(F.col("total") / BLOCK).alias("blocks"))
+    rows = rows.join(nodes, "node").withColumn("block", F.pmod(F.xxhash64("shingles"), "blocks"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    group = F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("group")
+    return rows.where("blocks = 1 or block <> other").select(group, "shingles", "component")
 
 
 def _merged(joined: DataFrame, links: DataFrame) -> DataFrame:

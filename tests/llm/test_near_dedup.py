@@ -70,3 +70,16 @@ def test_empty_table_and_null_ids(spark):
     rows = [(None, "a b c d e f", "", ""), (7, "a b c d e f", "", ""), (None, None, "", "")]
     got = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {(None, 7, False), (7, 7, True), (None, None, True)}
+
+
+def test_crowd_of_graded_copies_matches_brute_force(spark, monkeypatch):
+    """Edited copies of one text, from close to barely alike, with nodes cut into many blocks."""
+    monkeypatch.setattr("barcast.llm.near_dedup.BLOCK", 4000)
+    draw = random.Random(5)
+    base = [f"w{draw.randrange(5000)}" for _ in range(150)]
+    rows = []
+    for i in range(240):
+        edits = {draw.randrange(150) for _ in range(draw.choice((0, 1, 2, 3, 5, 8, 12)))}
+        rows.append((i, " ".join(f"x{draw.random()}" if k in edits else w for k, w in enumerate(base))))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), words=3, percent=85)
+    assert sorted((tuple(r) for r in found.collect()), key=str) == brute_force(rows, 3, 85)
