@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.text import ALPHANUMERIC, hash_words, passes, stored
+from barcast.llm.text import ALPHANUMERIC, arrow_batches_of, hash_words, passes, stored
 from barcast.session import ship_code
 
 BLOCK_CHARS = 4_000_000
@@ -25,12 +25,18 @@ PLACE = np.uint64(30)
 _INDEX = "shard bigint, postings binary, words binary"
 
 
+def _shard_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes and row offsets of a shard; hashing in small passes keeps its working arrays small."""
+    hashes, counts = zip(*((h, np.diff(o)) for h, o in (hash_words(part, ALPHANUMERIC) for _, part in passes(column))), strict=True)
+    return np.concatenate(hashes), np.concatenate(([0], np.cumsum(np.concatenate(counts))))
+
+
 def _build(batches):
     """Index shards: all postings in order of term and position, and every document's first position."""
     shard = TaskContext.get().partitionId() << 36
     for batch in batches:
         for row, column in passes(batch.column(1), SHARD_BYTES):
-            hashes, offsets = hash_words(column, ALPHANUMERIC)
+            hashes, offsets = _shard_words(column)
             postings = np.sort(((hashes >> PLACE) << PLACE) | np.arange(len(hashes), dtype=np.uint64))
             packed = [[shard], [postings.tobytes()], [offsets.astype(np.uint32).tobytes()]]
             ids = pa.array([batch.column(0).slice(row, len(column)).to_pylist()], pa.list_(batch.column(0).type))
@@ -148,7 +154,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, near
         part = index.select("shard", "postings", "words").mapInArrow(
             match, f"shard bigint, row int, hits array<int>, items array<{item_type}>"
         )
-        part = stored(part, "passages")
+        with arrow_batches_of(docs.sparkSession, 1):  # a row holds a whole shard's postings
+            part = stored(part, "passages")
         found = part if found is None else found.unionByName(part)
     found = found.groupBy("shard", "row").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("hits")))).cast("long").alias("n_hit"),
