@@ -19,7 +19,7 @@ from barcast.llm.text import ALPHANUMERIC, arrow_batches_of, hash_words, passes,
 from barcast.session import ship_code
 
 BLOCK_CHARS = 4_000_000
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 #: A posting is one integer: 34 bits of the term's hash, 30 of its position. No shard has more words.
 PLACE = np.uint64(30)
 _INDEX = "shard bigint, postings binary, words binary"
@@ -146,7 +146,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, near
     ship_code()
     docs = docs.select("doc_id", "text")
     id_type, item_type = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
-    index = stored(docs.mapInArrow(_build, f"{_INDEX}, doc_ids array<{id_type}>"), "postings")
+    index = stored(docs.mapInArrow(_build, f"{_INDEX}, doc_ids array<{id_type}>"), "postings", large_rows=True)
     found = None
     for ids, texts in _blocks(benchmark):
         arrow_id = pa.string() if item_type == "string" else pa.int32() if item_type == "int" else pa.int64()
