@@ -5,6 +5,7 @@ import random
 
 from tokenizers import Tokenizer
 
+from barcast.llm import packing
 from barcast.llm.packing import pack_documents
 from barcast.llm.tokens import read_vocabulary
 
@@ -56,6 +57,20 @@ def test_related_documents_share_a_sequence(spark):
     assert sum(len(m) > 1 for m in mixed.values()) <= 2
 
 
+def test_related_documents_meet_from_far_apart(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 1000)
+    pick = random.Random(5)
+    words = [f" {a}{b}" for a in ("sea", "hill", "corn", "iron", "lamp", "rope", "wolf", "milk") for b in ("ward", "side", "man", "stone")]
+    rows = [(i, "".join(pick.choices(words[i % 8 * 4 : i % 8 * 4 + 4], k=30))) for i in range(160)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8, "doc_id")
+    sequences = {}
+    for p in packing.pack_documents(df, read_vocabulary(path), 128).collect():
+        sequences.setdefault(p.sequence_id, []).append(p.doc_id % 8)
+    alike = sum(max(map(s.count, s)) for s in sequences.values()) / sum(map(len, sequences.values()))
+    assert alike > 0.8
+
+
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert pack_documents(spark.createDataFrame([], SCHEMA), read_vocabulary(path)).count() == 0
