@@ -1,9 +1,10 @@
 """Main text of web pages by two passes of rules over their blocks.
 
 The first pass decides blocks that speak for themselves: those in menus, forms, notices and the like
-and those made of links are boilerplate; long ones with many stop words are text, and so are those
-marked up as an article. In the second pass the undecided blocks, mostly short, take the label of the
-nearest decided block in the same section; a section without any decided block is left out.
+and those made of links are boilerplate; long ones with few links or many stop words are text, and so are
+those marked up as an article. In the second pass the undecided blocks, mostly short, take the label of the
+nearest decided block in the same section, where plain divisions don't count as sections of their own; a
+section without any decided block is left out.
 """
 
 from __future__ import annotations
@@ -34,11 +35,19 @@ BLOCKS = frozenset(
 SECTIONS = frozenset("article aside button dialog div footer form head header main menu nav section select".split())
 #: Elements that hold no main text; a header counts only outside an article.
 BOILERPLATE = frozenset("aside button dialog footer form head menu nav select".split())
-#: Words in a class, id or role that mark such a section.
+#: Of these, the ones that some pages put around everything, so an article inside counts as text.
+WRAPPERS = frozenset(["form"])
+#: Elements that only group blocks unless their names say more.
+PLAIN = frozenset(["div", "section"])
+#: Whole names in a class, id or role that mark such a section.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
     " disclaimer disqus footer login menu modal nav navbar navigation newsletter notice pagination popup promo related"
-    " respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    " respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
+    " comment-body comment-list comment-respond comments-area complementary contentinfo cookie-banner cookie-bar"
+    " cookie-consent cookie-notice footer-widgets main-menu main-nav main-navigation nav-links nav-menu page-footer"
+    " post-navigation related-articles related-posts share-buttons sidebar-primary site-footer site-nav site-navigation"
+    " social-links social-share widget-area".split()
 )
 STOP_WORDS = frozenset(
     "a an and are as at be by for from has have he in is it its not of on or she that the they this to was were which"
@@ -48,8 +57,11 @@ STOP_WORDS = frozenset(
     " con del el ella ellos era esta este fue ha las lo los más me mi muy no para pero por si sin sobre su sus también"
     " y ya".split()
 )
-#: A block of at least so many characters with at least this share of stop words is text.
-LONG, STOP_SHARE = 140, 0.2
+#: A block of at least so many characters is text in any language if at most the share ``FEW_LINKS`` of them is in
+#: links, and else if at least the share ``STOP_SHARE`` of its words are stop words.
+LONG, FEW_LINKS, STOP_SHARE = 140, 0.2, 0.2
+#: Characters of scripts that say in one what takes about three letters elsewhere.
+_DENSE = re.compile("[\u2e80-\ud7ff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: A block with more than this share of its characters in links is boilerplate.
 LINK_SHARE = 0.5
 
@@ -57,7 +69,7 @@ LINK_SHARE = 0.5
 def blocks_of(page: str) -> list[tuple[str, int, tuple[int, bool | None]]]:
     """Blocks (text, characters in links, section) in page order; a section is (number, label or None)."""
     found, parts, linked = [], [], 0
-    sections = [("", (0, None))]
+    sections = [("", (0, None), False)]  # with whether an article inside is text all the same
     count, in_link, in_article, at = 0, False, 0, 0
 
     def close():
@@ -83,16 +95,21 @@ def blocks_of(page: str) -> list[tuple[str, int, tuple[int, bool | None]]]:
         if name not in SECTIONS:
             continue
         if not tag[2]:
-            hints = {w for m in _HINT.finditer(tag[4]) for w in re.findall("[a-z]+", m[1].lower())} if tag[4] else ()
-            label = sections[-1][1][1]
-            if label is not False:
-                if name in BOILERPLATE or (name == "header" and not in_article) or not BOILERPLATE_NAMES.isdisjoint(hints):
-                    label = False
-                elif name in ("article", "main"):
+            hints = {w for m in _HINT.finditer(tag[4]) for w in m[1].strip("\"'").lower().split()} if tag[4] else ()
+            _, section, open_to_articles = sections[-1]
+            label, hinted = section[1], not BOILERPLATE_NAMES.isdisjoint(hints)
+            if name == "main" or (name == "article" and not hinted):
+                if label is not False or open_to_articles:
                     label = True
-            count += 1
+            elif name in BOILERPLATE or (name == "header" and not in_article) or hinted:
+                only_hint = name in WRAPPERS or name in PLAIN
+                open_to_articles = only_hint and (label is not False or open_to_articles)
+                label = False
+            if name not in PLAIN or label is not section[1]:
+                count += 1
+                section = (count, label)
             in_article += name in ("article", "main")
-            sections.append((name, (count, label)))
+            sections.append((name, section, open_to_articles))
         elif any(s[0] == name for s in sections):
             while True:
                 last = sections.pop()[0]
@@ -105,17 +122,25 @@ def blocks_of(page: str) -> list[tuple[str, int, tuple[int, bool | None]]]:
     return found
 
 
+def _is_text(text: str, linked: int) -> bool:
+    """Whether a block is long and reads like prose."""
+    if len(text) < LONG and (text.isascii() or len(text) + 2 * len(_DENSE.findall(text)) < LONG):
+        return False
+    if linked <= FEW_LINKS * len(text):
+        return True
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
+
+
 def main_text(page: str | None) -> str:
     """The blocks of main text of a page, one per line."""
     blocks = blocks_of(page or "")
     labels: list[bool | None] = []
     for text, linked, (_, section) in blocks:
-        words = text.lower().split()
-        stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)
         if section is False or linked > LINK_SHARE * len(text):
             labels.append(False)
         else:
-            labels.append(True if section or (len(text) >= LONG and stops >= STOP_SHARE * len(words)) else None)
+            labels.append(True if section or _is_text(text, linked) else None)
     nearest: list[tuple[float, bool | None]] = [(float("inf"), None)] * len(blocks)
     for order in (range(len(blocks)), reversed(range(len(blocks)))):
         decided: dict[int, int] = {}  # of each section, the last decided block passed

@@ -19,6 +19,25 @@ def test_short_blocks_follow_their_neighbours():
     assert main_text(page).splitlines() == [LONG.strip(), "Near text"]
 
 
+def test_article_inside_named_wrappers():
+    for wrapper in ('div class="content-sidebar-wrap"', 'div class="layout with-sidebar"', 'div id="sidebar"', "form"):
+        page = f"<{wrapper}><div><article><p>Short.</p></article></div><aside><article>{LONG}</article></aside></{wrapper.split()[0]}>"
+        assert main_text(page) == "Short.", wrapper
+    assert main_text(f'<div id="comments"><article class="comment-body"><p>{LONG}</p></article></div>') == ""
+
+
+def test_prose_in_any_language():
+    russian = "Утром море было тихим, и старый рыбак долго смотрел с берега на лодки, уходившие к далёкому острову. " * 2
+    chinese = "清晨的海面非常平静，老渔夫站在岸边，久久地望着驶向远方小岛的船只，想起了年轻时的日子。" * 2
+    for text in (russian, chinese):
+        assert main_text(f"<div><p>{text}</p></div>") == text.strip()
+
+
+def test_short_paragraphs_in_divisions_of_their_own():
+    page = f"<div><div><p>{LONG}</p></div><div><p>Short one.</p></div><div><p>{LONG}</p></div></div>"
+    assert main_text(page).splitlines() == [LONG.strip(), "Short one.", LONG.strip()]
+
+
 def test_odd_pages(spark):
     pages = ["", None, "no markup", "<p>open <b", "<!-- never closed <p>x", "<" * 50000, "<article>" + "<div>" * 3000 + "deep", PAGE]
     rows = [(i, None if i else "u", p, "clash") for i, p in enumerate(pages)]
