@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are matched by format. They are the
 seeds of a bootstrap: the two words before a seed form a lexical pattern, patterns are scored by the
 share of known identifiers among all that follow them, and identifiers by the patterns they occur in, in
-turns. Patterns that end up with a high score mark what else follows them as the same kind.
+turns. Patterns that end up with a high score mark what else follows them as the same kind, if enough different
+identifiers support them: seeds, or ones found behind patterns that were accepted before.
 """
 
 from __future__ import annotations
@@ -138,7 +139,8 @@ def score_patterns(edges: DataFrame) -> DataFrame:
     """Patterns (pattern, rank) that reliably come before one kind of identifier.
 
     ``edges(pattern, value, rank)`` has a row for every value that follows a pattern; rank is the kind of
-    a seed and -1 otherwise. Each turn is a grouped average and a join over the graph's edges.
+    a seed and -1 otherwise. Each turn is a grouped average and a join over the graph's edges. Patterns are then
+    accepted in turns, too, so no pattern counts identifiers that only it has found.
     """
     graph = edges.where("pattern is not null").groupBy("pattern", "value").agg(F.max("rank").alias("rank"))
     scores = [F.when(F.col("rank") == k, 1.0).otherwise(0.0).alias(kind) for k, kind in enumerate(KINDS)]
@@ -152,10 +154,18 @@ def score_patterns(edges: DataFrame) -> DataFrame:
         rest = graph.where("rank = -1").join(reached, "value", "left_anti")
         values = stored(graph.where("rank >= 0").unionByName(fresh).unionByName(rest), "graph")
     best = F.greatest(*KINDS)
-    seeds = graph.where("rank >= 0").groupBy("pattern").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= LEAST_KNOWN)
     scored = values.groupBy("pattern").agg(*[F.avg(k).alias(k) for k in KINDS]).where(best >= LEAST_SCORE)
     rank = F.coalesce(*[F.when(F.col(kind) == best, F.lit(k)) for k, kind in enumerate(KINDS)])
-    return scored.join(seeds, "pattern", "left_semi").select("pattern", rank.alias("rank"))
+    scored = stored(scored.select("pattern", rank.alias("rank")), "patterns")
+    edges = graph.select("pattern", "value", (F.col("rank") >= 0).alias("seed")).join(scored, "pattern")
+    seeds, others = edges.where("seed").select("pattern", "rank"), edges.where("not seed").drop("seed")
+    support = seeds
+    for _ in range(TURNS):
+        accepted = support.groupBy("pattern", "rank").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_KNOWN)
+        accepted = stored(accepted.drop("n"), "patterns")
+        found = others.join(accepted, ["pattern", "rank"]).select("value", "rank").distinct()
+        support = seeds.unionByName(others.join(found, ["value", "rank"]).select("pattern", "rank"))
+    return accepted
 
 
 def _found(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -50,5 +50,15 @@ def test_unseen_identifiers_follow_known_ones(spark):
     assert find_personal_data(df.limit(0)).count() == 0 and redact_personal_data(df.limit(0)).count() == 0
 
 
+def test_identifiers_behind_patterns_learnt_from_found_ones(spark):
+    texts = [f"Direct line +49 30 5550{i:04d} today" for i in range(12)]
+    texts += [f"{words} 030-555-010{i}" for i in range(3) for words in ("Direct line", "Please call")]
+    texts += ["Please call 030-555-0199"] + [f"Part number 77-31-{i}00" for i in range(9)]
+    got = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    spans = {r.doc_id: [tuple(s) for s in r.spans] for r in got}
+    assert spans[18] == [(3, 12, 24)] and spans[13] == [(3, 12, 24)]
+    assert not any(spans[i] for i in range(19, 28))
+
+
 def test_redact_overlaps():
     assert redact("mail a@b.cd or 10.0.0.1!", [(3, 15, 20)]) == "mail [email] or [ip]!"
