@@ -2,8 +2,9 @@
 
 The hashes of all prefixes of a text make the hash of any span a matter of one subtraction, so spans are
 compared in constant time and the longest common extension of two places is found by binary search.
-A fingerprint keeps the text's length and hash, and short marks of its first and last 1, 2, 3 ... characters in
-steps of a quarter. Two fingerprints tell how much the texts share at their starts and ends.
+A fingerprint keeps the text's length and hash, short marks of its first and last 1, 2, 3 ... characters in
+steps of a quarter, and marks of short spans from all over the text that their own hashes choose. Two fingerprints
+tell how much the texts share at their starts and ends, and about how much they share wherever it stands.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ PRIMES = (2147483629, 2147483587)
 BASES = (911382323, 972663749)
 
 
+#: Characters of a chosen span, and the groups of hashes that choose one span each (a power of two).
+SPAN, GROUPS = 16, 128
+
+
 class _Powers:
     """Powers of a base and of its inverse, modulo a prime, as far as a text has needed them."""
 
@@ -87,14 +92,26 @@ class PrefixHash:
         return low
 
 
+def _chosen(hashes: PrefixHash) -> np.ndarray:
+    """For each group of hashes, a mark of the text's span with the smallest hash in it; 0 if there is none."""
+    marks = np.zeros(GROUPS, np.uint64)
+    if hashes.n >= SPAN:
+        start = np.arange(hashes.n - SPAN + 1)
+        found = np.sort(mixed(hashes.spans(start, start + SPAN)))
+        group = found >> np.uint64(65 - GROUPS.bit_length())
+        first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
+        marks[group[first].astype(np.int64)] = np.maximum(found[first] & np.uint64(0xFFFF), np.uint64(1))
+    return marks
+
+
 def fingerprint(text: str) -> str:
-    """``length:hash:marks of starts:marks of ends`` in hexadecimal."""
+    """``length:hash:marks of starts:marks of ends:marks of chosen spans`` in hexadecimal."""
     hashes = PrefixHash(text)
     n = hashes.n
     grid = _GRID[: np.searchsorted(_GRID, n, "right")]
     starts, ends = hashes.spans(np.zeros_like(grid), grid), hashes.spans(n - grid, np.full_like(grid, n))
-    short = lambda x: (mixed(x) & np.uint64(0xFFFF)).astype(">u2").tobytes().hex()
-    return f"{n:x}:{int(hashes.spans(0, n)):016x}:{short(starts)}:{short(ends)}"
+    short = lambda x: (x & np.uint64(0xFFFF)).astype(">u2").tobytes().hex()
+    return f"{n:x}:{int(hashes.spans(0, n)):016x}:{short(mixed(starts))}:{short(mixed(ends))}:{short(_chosen(hashes))}"
 
 
 def _shared(a: str, b: str) -> int:
@@ -109,13 +126,24 @@ def _shared(a: str, b: str) -> int:
     return int(_GRID[low - 1]) if low else 0
 
 
+def _spread(a: str, b: str, total: int) -> float:
+    """About how many characters two texts of ``total`` characters together share, from their chosen spans."""
+    a, b = (np.frombuffer(bytes.fromhex(x), ">u2") for x in (a, b))
+    used = np.count_nonzero(a | b)
+    share = np.count_nonzero((a == b) & (a > 0)) / used if used else 0.0
+    return float(share / (1 + share) * total)
+
+
 def likeness(a: str, b: str) -> float:
-    """The share of the longer text that two fingerprints' texts have in common at their starts and ends."""
+    """The share of the longer text that two fingerprints' texts have in common.
+
+    It is that of their equal starts and ends or, if larger, the one estimated from the spans that they share anywhere.
+    """
     if a == b:
         return 1.0
-    (n, _, *marks_a), (m, _, *marks_b) = a.split(":"), b.split(":")
+    (n, _, *marks_a, spans_a), (m, _, *marks_b, spans_b) = a.split(":"), b.split(":")
     n, m = int(n, 16), int(m, 16)
-    common = min(sum(map(_shared, marks_a, marks_b)), n, m)
+    common = min(max(sum(map(_shared, marks_a, marks_b)), _spread(spans_a, spans_b, n + m)), n, m)
     return min(common / max(n, m), 1 - 1e-6)
 
 
