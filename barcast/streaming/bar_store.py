@@ -16,7 +16,8 @@ Layout under ``root``::
 
 A batch is visible only once its commit marker is written, so a job that dies mid-batch leaves no
 trace, and re-running the same batch id overwrites its own folders. Versions already applied are
-skipped, so replaying a delivery changes nothing.
+skipped, so replaying a delivery changes nothing, unless more of their lines have arrived since: each
+version is logged with the number of lines it was applied with.
 """
 
 from __future__ import annotations
@@ -54,6 +55,12 @@ def complete_versions(versions: DataFrame, price_lines: DataFrame) -> DataFrame:
     return versions.join(got, "file_id", "left").where(complete).select(*VERSION_COLUMNS)
 
 
+def with_line_counts(versions: DataFrame, price_lines: DataFrame) -> DataFrame:
+    """``versions`` with ``n_lines``, the number of their lines that have arrived."""
+    counts = price_lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
+    return versions.join(counts, "file_id", "left").withColumn("n_lines", F.coalesce("n_lines", F.lit(0)))
+
+
 @dataclass
 class BarStore:
     spark: SparkSession
@@ -107,7 +114,14 @@ class BarStore:
         return self.spark.read.schema(schema).parquet(*[self._path("batches", b, table) for b in batches])
 
     def applied(self) -> DataFrame:
-        return self._union_batches("applied", APPLIED_SCHEMA)
+        """Every applied version once, with the lines it had and the batch when it was last applied."""
+        rows = self._union_batches("applied", APPLIED_SCHEMA)
+        last = F.max(F.struct("batch", F.coalesce("lines", F.lit(0)).alias("lines"))).alias("last")
+        return rows.groupBy(*VERSION_COLUMNS).agg(last).select(*VERSION_COLUMNS, "last.lines", "last.batch")
+
+    def grown(self, price_lines: DataFrame) -> DataFrame:
+        """Applied versions of which ``price_lines`` has more lines than they were applied with."""
+        return with_line_counts(self.applied(), price_lines).where("n_lines > lines").select(*VERSION_COLUMNS)
 
     def audit(self) -> DataFrame:
         """The audit of the current folder: per listed path, the row of its latest applied version."""
@@ -130,7 +144,7 @@ class BarStore:
     def apply(self, batch_id: int, versions: DataFrame, price_lines: DataFrame, wait: bool = True) -> DataFrame:
         """Apply a batch of delivered versions; returns the tickers whose bars may have changed.
 
-        Versions already applied are left out. A version whose lines are incomplete waits in the store, and
+        Versions already applied are left out unless they have more lines now. A version whose lines are incomplete waits in the store, and
         every later batch tries it again; with ``wait`` false it is applied with the lines it has. Per
         path, the latest landed version among the live one and the batch's becomes live. A batch that was
         committed before changes nothing but returns its tickers again, so that work that follows a batch
@@ -141,7 +155,12 @@ class BarStore:
         applied = self.applied()
         offered = versions.select(*VERSION_COLUMNS).unionByName(self.waiting()).dropDuplicates(["file_id"])
         offered = offered.join(applied.select("file_id"), "file_id", "left_anti").select(*VERSION_COLUMNS)
-        fresh = complete_versions(offered, price_lines) if wait else offered
+        offered = offered.unionByName(self.grown(price_lines))
+        fresh = with_line_counts(complete_versions(offered, price_lines) if wait else offered, price_lines)
+        logged = fresh.select(*VERSION_COLUMNS, F.col("n_lines").alias("lines"))
+        path = self._path("batches", batch_id, "applied")
+        logged.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(path)
+        fresh = self.spark.read.schema(APPLIED_SCHEMA).parquet(path)  # counted before the lines are read
         offered.join(fresh.select("file_id"), "file_id", "left_anti").select(*VERSION_COLUMNS).write.mode(
             "overwrite"
         ).parquet(self._path("batches", batch_id, "waiting"))
@@ -159,17 +178,20 @@ class BarStore:
             lines = parse_lines(status, price_lines)
             audit = audit_from(status, lines).join(changed.select("file_id", "landed_at"), "file_id")
             paths = status.select("path", ticker_of_name(file_name(F.col("path"))).alias("ticker"))
-            self._write_batch(batch_id, fresh, audit, lines, paths)
+            self._write_batch(batch_id, audit, lines, paths)
             return self._touched_tickers(batch_id)
         finally:
             status.unpersist()
 
     def settle(self, price_lines: DataFrame) -> tuple[int, DataFrame] | None:
-        """Apply the versions that still wait, with the lines they have, as the batch after the last one.
+        """Apply the versions that still wait or have grown, with the lines they have, as the batch after the last one.
 
-        To be called when no more lines are expected. Returns the batch and its tickers, or None if nothing waited.
+        To be called when no more lines are expected; lines that arrive all the same count the next time. Returns the
+        batch and its tickers, or None if there was nothing to apply.
         """
-        waiting = self.waiting()
+        if not self.committed_batches():
+            return None
+        waiting = self.waiting().unionByName(self.grown(price_lines))
         if waiting.isEmpty():
             return None
         batch_id = self.committed_batches()[-1] + 1
@@ -178,12 +200,9 @@ class BarStore:
     def _touched_tickers(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self._path("batches", batch_id, "tickers"))
 
-    def _write_batch(self, batch_id: int, fresh: DataFrame, audit: DataFrame, lines: DataFrame, paths: DataFrame) -> None:
+    def _write_batch(self, batch_id: int, audit: DataFrame, lines: DataFrame, paths: DataFrame) -> None:
         base = self._path("batches", batch_id)
-        fresh.select(*VERSION_COLUMNS).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{base}/applied"
-        )
-        audit.withColumn("batch", F.lit(batch_id)).select(*AUDIT_COLUMNS).write.mode("overwrite").parquet(
+        audit.withColumn("batch", F.lit(batch_id).cast("long")).select(*AUDIT_COLUMNS).write.mode("overwrite").parquet(
             f"{base}/audit"
         )
         paths.select("ticker").distinct().write.mode("overwrite").parquet(f"{base}/tickers")
@@ -233,6 +252,6 @@ BAR_SCHEMA = (
 AUDIT_COLUMNS = ("path", "file_id", "landed_at", "status", "missing_columns", "data_lines", "bars", "batch")
 AUDIT_SCHEMA = (
     "path string, file_id bigint, landed_at timestamp, status string, missing_columns array<string>, "
-    "data_lines bigint, bars bigint, batch int"
+    "data_lines bigint, bars bigint, batch bigint"
 )
-APPLIED_SCHEMA = f"{VERSION_SCHEMA}, batch int"
+APPLIED_SCHEMA = f"{VERSION_SCHEMA}, lines bigint, batch bigint"
