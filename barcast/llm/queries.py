@@ -13,6 +13,7 @@ from barcast.llm import (
     html_text,
     language,
     licenses,
+    line_dedup,
     near_dedup,
     packing,
     personal_data,
@@ -114,3 +115,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         for k, kind in enumerate(personal_data.KINDS)
     ]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that a document with a smaller id already holds."""
+    kept = line_dedup.drop_repeated_lines(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
