@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "﻿"
 
-# A decimal number as vendors write it, optionally signed, with an optional exponent.
-
 # An ISO calendar day, exactly four-two-two digits.
 ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -28,7 +28,7 @@ def split_fields(text: Column) -> Column:
 
 def field_count(text: Column) -> Column:
     """Number of comma-separated fields, counted from the commas without splitting."""
-    return F.length(text) - F.length(F.regexp_replace(text, ",", "")) + F.lit(1)
+    return F.length(text) - F.length(F.replace(text, F.lit(","), F.lit(""))) + F.lit(1)
 
 
 def iso_day(raw: Column) -> Column:
@@ -36,20 +36,15 @@ def iso_day(raw: Column) -> Column:
     return F.when(raw.rlike(ISO_DAY_PATTERN), F.try_to_date(raw, "yyyy-MM-dd"))
 
 
-# Characters a decimal number may contain; anything else (letters such as in NaN, inf or a 'd'
-# suffix, hex prefixes) makes a field unreadable before it is cast.
-DECIMAL_CHARACTERS = "0123456789.+-eE \t"
+# Letters of number formats that a cast reads but vendors don't write: a type suffix as in '1d', hexadecimal digits.
+OTHER_NUMBER_LETTERS = "dDfFxX"
 
 
 def finite_decimal(raw: Column) -> Column:
-    """The value of a field holding a finite decimal number; empty, junk, NaN or infinite gives null.
-
-    A field qualifies when it has only digits, sign, point, exponent and blanks, and casts to a
-    finite double; this accepts plain and scientific decimal notation without a regex per field.
-    """
-    only_number_chars = F.length(F.translate(raw, DECIMAL_CHARACTERS, "")) == 0
-    value = F.when(only_number_chars, raw.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    """The value of a field holding a finite decimal number; empty, junk, NaN or infinite gives null."""
+    value = raw.try_cast("double")
+    other_format = reduce(Column.__or__, [F.contains(raw, F.lit(c)) for c in OTHER_NUMBER_LETTERS])
+    return F.when((F.abs(value) < F.lit(float("inf"))) & ~other_format, value)
 
 
 def unreadable_value(raw: Column) -> Column:

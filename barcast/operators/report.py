@@ -16,6 +16,7 @@ from barcast.constants import (
     WEAK_THRESHOLD,
 )
 from barcast.functions.ranking import global_positions
+from barcast.functions.series import by_ticker
 from barcast.operators.scoring import StoredModel, predictions
 from barcast.plans.features import complete_inputs
 
@@ -47,6 +48,26 @@ def weekdays_through(d: Column) -> Column:
     return weeks * F.lit(5) + F.least(rem + F.lit(1), F.lit(5))
 
 
+def weekday_gaps(bars: DataFrame) -> DataFrame:
+    """One row per run of Monday-to-Friday days strictly between two neighbouring bars of a ticker.
+
+    Weekends are never missing and don't split a run, but a bar on a weekend does. Holidays count as missing.
+    """
+    neighbours = bars.select(
+        "ticker", F.col("date").alias("previous_date"), F.lead("date").over(by_ticker()).alias("next_date")
+    )
+    day_before = F.date_sub("next_date", 1)
+    weekdays = weekdays_through(day_before) - weekdays_through(F.col("previous_date"))
+    return neighbours.where(weekdays > 0).select(
+        "ticker",
+        "previous_date",
+        "next_date",
+        add_weekdays(F.col("previous_date"), 1).alias("first_missing"),
+        F.date_sub(day_before, F.greatest(F.weekday(day_before) - 4, F.lit(0))).alias("last_missing"),
+        weekdays.cast("bigint").alias("weekdays"),
+    )
+
+
 def signal_score(requested: Sequence[str]) -> Column:
     """The value a ticker's signal is based on for requested horizons ``requested``.
 

@@ -90,7 +90,10 @@ class StoredModel:
         Each unit adds its bias and then its inputs one by one in input order, so a row's score is
         the same whichever rows share its batch (a blocked matrix product may change the order).
         """
-        a = (x - self.mean) / self.scale
+        return self.predict_scaled((x - self.mean) / self.scale)
+
+    def predict_scaled(self, a: np.ndarray) -> np.ndarray:
+        """Forward pass on inputs that are standardised already."""
         last = len(self.weights) - 1
         for k, (w, b) in enumerate(zip(self.weights, self.biases)):
             z = np.broadcast_to(b, (a.shape[0], b.shape[0])).copy()

@@ -1,8 +1,8 @@
 """Feature table and modelling table: the 41 model inputs, targets and split for every bar.
 
-Plan shape: bars -> one exchange on ticker -> sort by (ticker, date) -> window stages -> MACD
-grouped map on the same partitioning -> projection. Targets and the latest-bar flag ride along in
-the window stage, so the modelling table costs no extra shuffle beyond the broadcast date split.
+Plan shape: bars -> MACD per ticker, the one step that runs in Python and so gets the bars' own columns only ->
+window stages sharing one exchange and one sort by (ticker, date) -> projection. Targets and the latest-bar flag
+ride along in the window stages, so the modelling table costs no extra shuffle beyond the broadcast date split.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def indicator_table(bars: DataFrame, horizons: dict[str, int] | None = None, pos
     ``positions`` adds ``bar_no`` (1-based position in the ticker's history), ``bars`` (the ticker's
     bar count) and ``is_last`` (its latest bar), computed in the same window stage.
     """
-    base = bar_columns(bars)
+    base = add_macd(bar_columns(bars))
     if positions:
         w = by_ticker()
         base = base.withColumns(
@@ -39,7 +39,7 @@ def indicator_table(bars: DataFrame, horizons: dict[str, int] | None = None, pos
                 "is_last": F.lead("date", 1).over(w).isNull(),
             }
         )
-    return add_macd(window_indicators(base, horizons))
+    return window_indicators(base, horizons)
 
 
 def build_features(bars: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ from barcast.sources import deliveries
 
 
 def _raw(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Delivered versions and their lines; lines are dealt by file, as the joins and counts on them need."""
-    return read_table(spark, folder, "price_files"), read_table(spark, folder, "price_lines").repartition("file_id")
+    """Delivered versions and their lines."""
+    return read_table(spark, folder, "price_files"), read_table(spark, folder, "price_lines")
 
 
 def _kept(df: DataFrame, name: str, out: str | None) -> DataFrame:
@@ -76,6 +76,28 @@ def load_bars(spark: SparkSession, folder: str, out: str | None = None) -> DataF
     return bar_source.write_load(spark, *_raw(spark, folder), path).select(*bar_source.BAR_COLUMNS)
 
 
+def load_raw_files(spark: SparkSession, raw: DataFrame, out: str | None = None) -> DataFrame:
+    """The bar table from whole files as bytes, ``raw(path, landed_at, content)``, skipping those that aren't text.
+
+    Writes the same tables as ``load_bars``; the file audit lists the skipped files.
+    """
+    from barcast.session import written
+    from barcast.sources.folder import decode_files
+
+    path = out or scratch_path(spark, "load_raw_files")
+    files, lines = decode_files(raw)
+    decoded = written(files, "decoded-files"), written(lines, "decoded-lines")
+    return bar_source.write_load(spark, *decoded, path).select(*bar_source.BAR_COLUMNS)
+
+
+def extra_fields(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Fields of the columns that vendors add, one row per bar and column; the written bar table keeps them too."""
+    from barcast.sources.extras import bars_with_extras
+
+    bars = _kept(bars_with_extras(*_raw(spark, folder)), "bars", out)
+    return bars.select("ticker", "date", F.inline("extra_fields"))
+
+
 def rejected_dates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Data lines of loaded files whose Date is not a real ISO day."""
     return _kept(bar_source.rejected_dates(*_raw(spark, folder)), "rejected_dates", out)
@@ -291,6 +313,11 @@ def ticker_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ticker_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing weekdays between neighbouring bars of each ticker."""
+    return report.weekday_gaps(bars_of(spark, folder))
+
+
 def stale_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """Tickers whose latest bar is older than the panel's last date."""
     bars = bars_of(spark, folder)
@@ -342,30 +369,36 @@ def score_rows(spark: SparkSession, folder: str, horizon: str = "month") -> Data
 
 
 def evaluation_table(frame: DataFrame, models: dict[str, StoredModel]) -> DataFrame:
-    """Valid and test metrics of every stored model, all horizons in one aggregation pass."""
+    """Row counts per split, and valid and test metrics, of every stored model.
+
+    ``frame`` is read twice, so it should be a written table: once for the counts, once to score valid and test rows.
+    """
     from barcast.operators.scoring import predictions
 
-    complete = feat.complete_inputs()
-    scored = frame
-    if models:
-        scored = frame.withColumn("__preds", predictions(models)).withColumns(
-            {f"__p_{h}": F.when(complete, F.col("__preds")[h]) for h in models}
-        )
-    rows = []
-    for h, m in models.items():
-        usable = complete & feat.complete_inputs((m.target_column,))
-        y, p = F.col(m.target_column), F.col(f"__p_{h}")
-        parts = [
-            F.lit(h).alias("horizon"),
-            F.lit(m.target_column).alias("target"),
-            F.count_if(usable & (F.col("split") == "train")).alias("train_rows"),
-        ]
-        for s in ("valid", "test"):
-            parts += regression_metrics(y, p, usable & (F.col("split") == s), f"{s}_")
-        rows.append(F.struct(*parts))
-    if not rows:
+    if not models:
         return frame.sparkSession.createDataFrame([], evaluation_schema())
-    return scored.agg(F.array(*rows).alias("rows")).select(F.inline("rows")).select(*evaluation_columns())
+    complete = frame.where(feat.complete_inputs())
+    scored = complete.where(F.col("split").isin("valid", "test")).withColumn("__preds", predictions(models))
+    trained, judged = [], []
+    for h, m in models.items():
+        usable = feat.complete_inputs((m.target_column,))
+        trained.append(
+            F.struct(
+                F.lit(h).alias("horizon"),
+                F.lit(m.target_column).alias("target"),
+                F.count_if(usable & (F.col("split") == "train")).alias("train_rows"),
+            )
+        )
+        y, p = F.col(m.target_column), F.col("__preds")[h]
+        judged.append(
+            F.struct(
+                F.lit(h).alias("horizon"),
+                *[part for s in ("valid", "test") for part in regression_metrics(y, p, usable & (F.col("split") == s), f"{s}_")],
+            )
+        )
+    counts = complete.agg(F.array(*trained).alias("rows")).select(F.inline("rows"))
+    metrics = scored.agg(F.array(*judged).alias("rows")).select(F.inline("rows"))
+    return counts.join(metrics, "horizon").select(*evaluation_columns())
 
 
 def evaluation_columns() -> list[str]:
@@ -385,8 +418,9 @@ def evaluation_schema() -> str:
 
 def evaluate_stored_models(spark: SparkSession, folder: str) -> DataFrame:
     """Valid and test errors of every stored model."""
-    models = models_of(spark, folder)
-    return evaluation_table(_frame(spark, folder), models)
+    from barcast.plans.forecasting import modelling_snapshot
+
+    return evaluation_table(modelling_snapshot(bars_of(spark, folder)), models_of(spark, folder))
 
 
 def holdout_metrics(spark: SparkSession, folder: str, horizon: str = "month") -> DataFrame:
@@ -394,7 +428,7 @@ def holdout_metrics(spark: SparkSession, folder: str, horizon: str = "month") ->
     bars = bars_of(spark, folder)
     model = models_of(spark, folder).get(horizon)
     present = splits.date_splits(bars).groupBy("split").agg(F.count(F.lit(1)).alias("n"))
-    frame = feat.modelling_frame(bars)
+    frame = feat.modelling_frame(bars).where(F.col("split").isin("valid", "test"))
     target = f"target_{horizon}"
     usable = feat.complete_inputs((*INPUT_COLUMNS, target))
     if model is None:

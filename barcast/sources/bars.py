@@ -3,8 +3,8 @@
 Bars come from the data lines of loaded files. A ``(ticker, date)`` key may be claimed by many
 lines (a line repeated in a file, share classes such as ``x.a.txt``/``x.b.txt``, or a vendor whose
 files all map to one ticker). The winner is the candidate with the smallest path, then line number.
-Choosing it is a grouped ``min`` over a struct, so partial aggregation collapses a hot key on the map
-side before the shuffle, and no key's candidates ever meet in one task.
+Choosing it is a grouped minimum, so partial aggregation collapses a hot key on the map side before the
+shuffle, and no key's candidates ever meet in one task.
 """
 
 from __future__ import annotations
@@ -37,13 +37,19 @@ def candidates(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("date").isNotNull())
 
 
-def keep_first_candidate(cands: DataFrame) -> DataFrame:
-    """One bar per (ticker, date): the candidate with the smallest path, then line number."""
-    best = F.min(F.struct("path", "line_no", "line_id", *_VALUES)).alias("best")
+def keep_first_candidate(cands: DataFrame, files: DataFrame) -> DataFrame:
+    """One bar per (ticker, date): the candidate with the smallest path, then line number.
+
+    ``files(file_id, path)`` names the candidates' files. Candidates are compared by a number, so the aggregation
+    keeps fixed-size state per key and neither sorts lines nor carries their paths.
+    """
+    first = F.col("path_no").cast("long") * F.lit(1 << 32) + F.col("line_no")
+    carried = (*_VALUES, "line_no", "file_id")
     return (
         cands.groupBy("ticker", "date")
-        .agg(best)
-        .select("ticker", "date", *[F.col(f"best.{c}").alias(c) for c in (*_VALUES, "path", "line_no")])
+        .agg(*[F.min_by(c, first).alias(c) for c in carried])
+        .join(files.select("file_id", "path"), "file_id")
+        .select("ticker", "date", *_VALUES, "path", "line_no")
     )
 
 
@@ -60,11 +66,11 @@ class FolderLoad:
 
     @property
     def bars(self) -> DataFrame:
-        return keep_first_candidate(candidates(self.lines))
+        return keep_first_candidate(candidates(self.lines), self.status)
 
 
 def plan_load(price_files: DataFrame, price_lines: DataFrame) -> FolderLoad:
-    """Plan the load of the folder's current state (nothing runs until an action)."""
+    """Decide which files of the folder's current state load, and plan the reading of their lines."""
     status = version_status(listed_current_versions(price_files), price_lines)
     return FolderLoad(status=status, lines=parse_lines(status, price_lines))
 
@@ -225,13 +231,11 @@ def write_load(spark: SparkSession, price_files: DataFrame, price_lines: DataFra
     """Run the whole load and write its tables under ``out``.
 
     Writes ``bars`` (keyed by ticker and date), ``file_audit``, ``rejected_dates`` and
-    ``duplicate_losers`` (candidate lines that lost their key). The per-file status is tiny and is
-    checkpointed first; parsed lines are persisted because four outputs read them. Fails when no
+    ``duplicate_losers`` (candidate lines that lost their key). Parsed lines are persisted because four outputs
+    read them. Fails when no
     listed file loads. Returns the written bar table.
     """
-    from barcast.session import cut_lineage
-
-    status = cut_lineage(version_status(listed_current_versions(price_files), price_lines))
+    status = version_status(listed_current_versions(price_files), price_lines)
     load = FolderLoad(status=status, lines=parse_lines(status, price_lines).persist())
     try:
         audit = load.audit

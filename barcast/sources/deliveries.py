@@ -22,6 +22,7 @@ from barcast.functions.parsing import (
     split_fields,
     ticker_of_name,
 )
+from barcast.session import written
 
 LOADED = "loaded"
 
@@ -78,17 +79,24 @@ def version_status(versions: DataFrame, price_lines: DataFrame) -> DataFrame:
     ``versions`` needs ``file_id, path, size_bytes, header``. The header is the first non-blank line
     (the delivered first line, or the first non-blank later line when that one is blank). Status, the
     first that applies: empty, unreadable, bad (a data line with more fields than the header), blank,
-    missing_columns, loaded. Only one aggregated row per file leaves each scan task.
+    missing_columns, loaded. Only one aggregated row per file leaves each scan task. The result, one row per
+    version, is written at once, as several steps of a load read it.
     """
     nonblank = price_lines.where(F.col("text") != "").join(
         versions.select("file_id"), "file_id", "left_semi"
     )
     stats = nonblank.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("nonblank"),
-        F.min(F.struct("line_no", "text")).alias("first_line"),
-        F.max(field_count(F.col("text"))).alias("max_fields"),
+        F.count(F.lit(1)).alias("nonblank"), F.max(field_count(F.col("text"))).alias("max_fields")
     )
     header_blank = F.col("header").isNull() | (F.col("header") == "")
+    # Only the few files without a first line need a later line's text.
+    headless = versions.where(header_blank).select("file_id")
+    first_lines = (
+        price_lines.where(F.col("text") != "")
+        .join(headless, "file_id", "left_semi")
+        .groupBy("file_id")
+        .agg(F.min(F.struct("line_no", "text")).alias("first_line"))
+    )
     header_text = F.when(header_blank, F.col("first_line.text")).otherwise(F.col("header"))
     header_line_no = F.when(header_blank, F.col("first_line.line_no")).otherwise(F.lit(1))
     nonblank_count = F.coalesce(F.col("nonblank"), F.lit(0))
@@ -97,6 +105,7 @@ def version_status(versions: DataFrame, price_lines: DataFrame) -> DataFrame:
 
     described = (
         versions.join(stats, "file_id", "left")
+        .join(first_lines, "file_id", "left")
         .withColumn("header_text", header_text)
         .withColumn("header_line_no", header_line_no.cast("int"))
         .withColumn("data_lines", data_lines.cast("bigint"))
@@ -111,14 +120,18 @@ def version_status(versions: DataFrame, price_lines: DataFrame) -> DataFrame:
         .when(F.size("absent") > 0, "missing_columns")
         .otherwise(LOADED)
     )
-    return described.withColumn("status", status).withColumn(
+    decided = described.withColumn("status", status).withColumn(
         "missing_columns",
         F.when(F.col("status") == "missing_columns", F.col("absent")),
     )
+    return written(decided, "file-status")
 
 
 def loadable(status: DataFrame) -> DataFrame:
-    """Loaded versions with the position of each known column in their header."""
+    """Loaded versions with the position of each known column in their header.
+
+    ``path_no`` numbers the paths that give one ticker in their order.
+    """
     positions = {
         f"pos_{c}": F.when(F.array_position("names", c) > 0, F.array_position("names", c).cast("int"))
         for c in ("Date", *VALUE_COLUMNS)
@@ -128,6 +141,7 @@ def loadable(status: DataFrame) -> DataFrame:
         .select("file_id", "path", "header_line_no", "names")
         .withColumn("ticker", ticker_of_name(file_name(F.col("path"))))
         .withColumns(positions)
+        .withColumn("path_no", F.dense_rank().over(Window.partitionBy("ticker").orderBy("path")))
         .drop("names")
     )
 
@@ -154,6 +168,7 @@ def parse_lines(status: DataFrame, price_lines: DataFrame) -> DataFrame:
         "line_id",
         "file_id",
         "path",
+        "path_no",
         "line_no",
         "ticker",
         "text",

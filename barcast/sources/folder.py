@@ -22,11 +22,7 @@ NOT_TEXT = "Date\nnot,readable"
 def read_price_folder(spark: SparkSession, folder: str, prefix: str = "prices/") -> tuple[DataFrame, DataFrame]:
     """``(price_files, price_lines)`` for the files directly inside ``folder`` named ``*.txt``.
 
-    Paths are reported as ``prefix + file name``; ``landed_at`` is the modification time, the file
-    id a hash of path and modification time. Lines drop one trailing carriage return; a final
-    newline does not start an extra line. ``size_bytes`` is what the lines add up to, each with one newline.
-    A file that is not UTF-8 text doesn't stop the read: it becomes a header and one line with more fields,
-    which the file audit reports as bad.
+    Paths are reported as ``prefix + file name``; ``landed_at`` is the modification time.
     """
     glob = os.path.join(folder, "*.txt")
     raw = (
@@ -35,24 +31,32 @@ def read_price_folder(spark: SparkSession, folder: str, prefix: str = "prices/")
         .select(
             F.concat(F.lit(prefix), F.substring_index("path", "/", -1)).alias("path"),
             F.col("modificationTime").alias("landed_at"),
-            F.col("length").alias("size_bytes"),
-            F.when(F.is_valid_utf8(F.col("content").cast("string")), F.col("content").cast("string"))
-            .otherwise(F.lit(NOT_TEXT))
-            .alias("body"),
+            "content",
         )
         .unionByName(_empty_files(spark, glob, prefix))
-        .withColumn("file_id", F.xxhash64("path", "landed_at"))
     )
-    split = raw.withColumn(
-        "all_lines",
-        F.when(F.col("size_bytes") == 0, F.array().cast("array<string>")).otherwise(
-            F.split(F.regexp_replace("body", "\n$", ""), "\n", -1)
-        ),
-    ).withColumn("all_lines", F.transform("all_lines", lambda s: F.regexp_replace(s, "\r$", "")))
+    return decode_files(raw)
+
+
+def decode_files(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(price_files, price_lines)`` from whole files as bytes, ``raw(path, landed_at, content)``.
+
+    Lines drop one trailing carriage return; a final newline does not start an extra line. The file id is a hash
+    of path and time, ``size_bytes`` what the lines add up to, each with one newline. A file that is not UTF-8 text
+    doesn't stop the read: it becomes a header and one line with more fields, which the file audit reports as bad.
+    """
+    text = F.col("content").cast("string")
+    split = raw.select(
+        "path",
+        "landed_at",
+        F.xxhash64("path", "landed_at").alias("file_id"),
+        F.when(F.coalesce(F.length("content"), F.lit(0)) == 0, F.array().cast("array<string>"))
+        .otherwise(F.split(F.regexp_replace(F.when(F.is_valid_utf8(text), text).otherwise(NOT_TEXT), r"\n\z", ""), "\n", -1))
+        .alias("all_lines"),
+    ).withColumn("all_lines", F.transform("all_lines", lambda s: F.regexp_replace(s, r"\r\z", "")))
     length = F.aggregate("all_lines", F.lit(0).cast("bigint"), lambda n, s: n + F.octet_length(s) + 1)
-    split = split.withColumn("size_bytes", length)
     files = split.select(
-        "file_id", "path", "landed_at", "size_bytes", F.try_element_at("all_lines", F.lit(1)).alias("header")
+        "file_id", "path", "landed_at", length.alias("size_bytes"), F.try_element_at("all_lines", F.lit(1)).alias("header")
     )
     lines = (
         split.select("file_id", F.posexplode("all_lines").alias("pos", "text"))
@@ -81,5 +85,5 @@ def _empty_files(spark: SparkSession, glob: str, prefix: str) -> DataFrame:
         if st.isFile() and st.getLen() == 0
     ]
     return spark.createDataFrame(rows, "path string, landed_at timestamp").select(
-        "path", "landed_at", F.lit(0).cast("bigint").alias("size_bytes"), F.lit("").alias("body")
+        "path", "landed_at", F.lit(b"").alias("content")
     )

@@ -23,10 +23,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_feature_plan_has_one_exchange_and_no_row_udf(spark):
+def test_feature_plan_shuffles_by_ticker_only_and_has_no_row_udf(spark):
     plan = _plan(build_features(_bars(spark)))
-    assert plan.count("Exchange hashpartitioning(ticker") == 1
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(ticker") == 2
+    python = next(line for line in plan.splitlines() if "FlatMapGroupsInPandas" in line)
+    assert "return_1d" not in python  # only the bars' own columns go to Python
     assert "BatchEvalPython" not in plan
     for line in plan.splitlines():
         if "Window [" in line:
