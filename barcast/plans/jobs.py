@@ -603,33 +603,31 @@ def forecast_run(spark: SparkSession, folder: str, horizons: Sequence[str] = DEF
 
 def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The bar table after applying deliveries batch by batch in landing order."""
-    from barcast.streaming.bar_store import BarStore
+    from barcast.streaming.deliveries import Deliveries
     from barcast.streaming.ingest import upsert_deliveries
 
-    price_files, price_lines = _raw(spark, folder)
-    store = BarStore(spark, _run_folder(spark, "bar_store"))
-    upsert_deliveries(store, price_files, price_lines)
-    return store.bars()
+    table = Deliveries(spark, _run_folder(spark, "upsert_bars"))
+    upsert_deliveries(table, *_raw(spark, folder))
+    return table.bars()
 
 
 def incremental_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Features before the last landing day's deliveries, refreshed for the tickers that day changed."""
-    from barcast.streaming.bar_store import BarStore
-    from barcast.streaming.ingest import changed_tickers, refresh_features
+    """Features before the last landing day's deliveries, refreshed in place for the tickers that day changed."""
+    from barcast.session import written
+    from barcast.streaming import ingest
+    from barcast.streaming.deliveries import Deliveries
 
     price_files, price_lines = _raw(spark, folder)
-    last_day = price_files.agg(F.max(F.to_date("landed_at")).alias("d")).collect()[0]["d"]
+    day = F.to_date("landed_at")
+    last_day = F.lit(price_files.agg(F.max(day)).first()[0])
     root = _run_folder(spark, "incremental_features")
-    store = BarStore(spark, f"{root}/bars")
-    earlier = price_files.where(F.to_date("landed_at") < F.lit(last_day))
-    store.apply(0, earlier, price_lines)
-    old_bars = store.bars()
-    before = feat.build_features(old_bars)
-    before.write.mode("overwrite").parquet(f"{root}/features/v=0")
-    store.apply(1, price_files.where(F.to_date("landed_at") == F.lit(last_day)), price_lines)
-    store.settle(price_lines)
-    changed_tickers(old_bars, store.bars()).write.mode("overwrite").parquet(f"{root}/recomputed/v=1")
-    changed = spark.read.parquet(f"{root}/recomputed/v=1")
-    refreshed = refresh_features(spark.read.parquet(f"{root}/features/v=0"), store.bars(), changed)
-    refreshed.write.mode("overwrite").parquet(f"{root}/features/v=1")
-    return spark.read.parquet(f"{root}/features/v=1").select(*feat.FEATURE_TABLE_COLUMNS)
+    table = Deliveries(spark, f"{root}/deliveries")
+    table.apply(0, price_files.where(day < last_day), price_lines)
+    before = written(table.bars(), "bars-before")
+    ingest.write_features(before, f"{root}/features")
+    table.apply(1, price_files.where(day == last_day), price_lines)
+    table.settle(price_lines)
+    after = written(table.bars(), "bars-after")
+    ingest.changed_tickers(before, after).write.parquet(f"{root}/recomputed")
+    ingest.refresh_features(f"{root}/features", after, spark.read.parquet(f"{root}/recomputed"))
+    return ingest.read_features(spark, f"{root}/features")
