@@ -9,7 +9,6 @@ letters lead to the end from there.
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -66,7 +65,6 @@ def summaries(letters: DataFrame, conversations: DataFrame | None) -> DataFrame:
     )
 
 
-@lru_cache(maxsize=None)
 def earlier(letter: str, after: tuple) -> tuple[int, tuple]:
     """The automaton's state before ``letter``, given the one after it, and what it costs more than that one.
 
@@ -99,10 +97,11 @@ def earlier(letter: str, after: tuple) -> tuple[int, tuple]:
     )
 
 
-def cheapest_edits(backwards: list[str]):
+def cheapest_edits(backwards: list[str], known: dict):
     """(cost, edits) for each conversation given by its letters from the last to the first.
 
-    Neighbours that share an ending share its states, so sorted conversations meet each ending once.
+    Neighbours that share an ending share its states, so sorted conversations meet each ending once. ``known`` keeps
+    the automaton's steps from one call to the next.
     """
     states, costs, previous = [END], [0], ""
     for letters in backwards:
@@ -111,7 +110,10 @@ def cheapest_edits(backwards: list[str]):
             same += 1
         del states[same + 1 :], costs[same + 1 :]
         for letter in letters[same:]:
-            more, state = earlier(letter, states[-1])
+            step = letter, states[-1]
+            if step not in known:
+                known[step] = earlier(*step)
+            more, state = known[step]
             states.append(state)
             costs.append(costs[-1] + more)
         edits, place = [], 0
@@ -123,8 +125,9 @@ def cheapest_edits(backwards: list[str]):
 
 
 def _audits(batches):
+    known = {}
     for batch in batches:
-        found = list(cheapest_edits(batch["backwards"].to_pylist()))
+        found = list(cheapest_edits(batch["backwards"].to_pylist(), known))
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[:-1], pa.array([c for c, _ in found], pa.int64()), pa.array([a for _, a in found], pa.string())],
             [*batch.schema.names[:-1], "cost", "audit"],

@@ -4,7 +4,7 @@ The first pass decides blocks that speak for themselves: those in menus, forms,
 and those made of links are boilerplate; long ones with few links or many stop words are text, and so are
 those marked up as an article. In the second pass the undecided blocks, mostly short, take the label of the
 nearest decided block in the same section, where plain divisions don't count as sections of their own; a
-section without any decided block is left out.
+section without any decided block is left out. On a page without any text decided this way, all undecided blocks count.
 """
 
 from __future__ import annotations
@@ -39,12 +39,14 @@ BOILERPLATE = frozenset("aside button dialog footer form head menu nav select".s
 WRAPPERS = frozenset(["form"])
 #: Elements that only group blocks unless their names say more.
 PLAIN = frozenset(["div", "section"])
+#: Blocks whose names say nothing about what they hold.
+UNNAMED = frozenset("body br caption hr html legend option".split())
 #: Whole names in a class, id or role that mark such a section.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
     " disclaimer disqus footer login menu modal nav navbar navigation newsletter notice pagination popup promo related"
     " respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
-    " comment-body comment-list comment-respond comments-area complementary contentinfo cookie-banner cookie-bar"
+    " comment-body comment-list comment-respond comments-area comments-list comments-section complementary contentinfo cookie-banner cookie-bar"
     " cookie-consent cookie-notice footer-widgets main-menu main-nav main-navigation nav-links nav-menu page-footer"
     " post-navigation related-articles related-posts share-buttons sidebar-primary site-footer site-nav site-navigation"
     " social-links social-share widget-area".split()
@@ -92,10 +94,22 @@ def blocks_of(page: str) -> list[tuple[str, int, tuple[int, bool | None]]]:
         if name in BLOCKS or name in SECTIONS:
             close()
             in_link = in_link and name not in SECTIONS
-        if name not in SECTIONS:
+            if sections[-1][0] == "p":  # a named paragraph ends with the next block
+                sections.pop()
+        hints = ()
+        if tag[4] and not tag[2] and (name in BLOCKS or name in SECTIONS):
+            hints = {w for m in _HINT.finditer(tag[4]) for w in m[1].strip("\"'").lower().split()}
+        if name not in SECTIONS and name in BLOCKS - UNNAMED:
+            # Lists, paragraphs and the like are sections only if their names mark them, with what they hold of their kind.
+            if not BOILERPLATE_NAMES.isdisjoint(hints) or (not tag[2] and sections[-1][1][1] is False and any(s[0] == name for s in sections)):
+                count += 1
+                sections.append((name, (count, False), False))
+                continue
+            if not tag[2] or not any(s[0] == name for s in sections):
+                continue
+        elif name not in SECTIONS:
             continue
         if not tag[2]:
-            hints = {w for m in _HINT.finditer(tag[4]) for w in m[1].strip("\"'").lower().split()} if tag[4] else ()
             _, section, open_to_articles = sections[-1]
             label, hinted = section[1], not BOILERPLATE_NAMES.isdisjoint(hints)
             if name == "main" or (name == "article" and not hinted):
@@ -141,6 +155,8 @@ def main_text(page: str | None) -> str:
             labels.append(False)
         else:
             labels.append(True if section or _is_text(text, linked) else None)
+    if True not in labels:  # a page too short to have any telling block
+        labels = [label is None for label in labels]
     nearest: list[tuple[float, bool | None]] = [(float("inf"), None)] * len(blocks)
     for order in (range(len(blocks)), reversed(range(len(blocks)))):
         decided: dict[int, int] = {}  # of each section, the last decided block passed

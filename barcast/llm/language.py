@@ -7,7 +7,6 @@ chances are the mean over all its windows.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,6 @@ WINDOW, EMBEDDING, FILTERS, WIDTHS = 256, 8, 8, (2, 3, 4)
 #: Places in a window where every filter fits.
 PLACES = WINDOW - max(WIDTHS) + 1
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -125,7 +123,7 @@ def train(texts: list[str], languages: list[str], epochs: int = 12, batch: int =
 
 def predict(column: pa.Array, model: ByteNetwork) -> tuple[list[str], np.ndarray]:
     """The likeliest language of every text and its chance; ``und`` and 0 for texts without a letter."""
-    some = np.array([bool(t and _LETTER.search(t)) for t in column.to_pylist()], bool)
+    some = np.array([any(map(str.isalpha, t or "")) for t in column.to_pylist()], bool)
     if not model.languages or not len(column):
         return [UNKNOWN] * len(column), np.zeros(len(column))
     windows, first = cut_windows(column)
@@ -156,12 +154,14 @@ def identify(docs: DataFrame, model: ByteNetwork) -> DataFrame:
     """
     ship_code()
     docs = docs.select("doc_id", "text")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Tasks may lack this package, so only plain values are broadcast.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vars(model).values()))
 
     def run(batches):
+        network = ByteNetwork(*shared.value)
         for batch in batches:
             for row, column in passes(batch.column(1), 1 << 20):
-                names, chance = predict(column, shared.value)
+                names, chance = predict(column, network)
                 ids = batch.column(0).slice(row, len(column))
                 yield pa.record_batch([ids, pa.array(names, pa.string()), pa.array(chance)], names=["doc_id", "lang_pred", "score"])
 

@@ -199,7 +199,7 @@ def _routed(encoded: DataFrame, corpus, kind: str, tokens: int, documents: int)
         for batch in batches:
             for row, ids, offsets in _id_lists(batch.column(1), kind):
                 part = batch.slice(row, len(offsets) - 1)
-                keys = routing_keys(ids, offsets, part.column(2).to_numpy(), corpus.value)
+                keys = routing_keys(ids, offsets, part.column(2).to_numpy(), Corpus(*corpus.value))
                 yield pa.record_batch([*part.columns, pa.array(keys)], names=["doc_id", "ids", "place", "key"])
 
     keyed = lambda rows: rows.mapInArrow(run, f"doc_id {id_type}, ids binary, place bigint, key bigint")
@@ -233,13 +233,14 @@ def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int], window: int =
     kind = "<u2" if size <= 1 << 16 else "<u4"
     encoded = _encoded(docs, vocabulary, end_id, kind)
     counted = count_corpus(encoded, size, kind)
-    corpus = docs.sparkSession.sparkContext.broadcast(counted)
+    # Tasks may lack this package, so only plain values are broadcast.
+    corpus = docs.sparkSession.sparkContext.broadcast((counted.documents, counted.tokens, counted.known))
     id_type = dict(docs.dtypes)["doc_id"]
     rest = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def shard_rows(doc_ids, ids, offsets, first):
-        pieces = np.array(pack(ids, offsets, window, corpus.value), np.int64).reshape(-1, 5)
+        pieces = np.array(pack(ids, offsets, window, Corpus(*corpus.value)), np.int64).reshape(-1, 5)
         doc, start, length, sequence, offset = pieces.T
         begin = offsets[doc] + start
         raw = [ids[a : a + n].astype("<u4").tobytes() for a, n in zip(begin, length, strict=True)]

@@ -104,7 +104,7 @@ def hash_words(column: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np
     return mixed((sums[last] - before) * down[first]), np.searchsorted(first, offsets)
 
 
-def stored(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
+def stored(df: DataFrame, name: str, large_rows: bool = False, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the cluster's shared scratch folder and continue from the written table.
 
     With ``large_rows``, a Parquet page may end after any row instead of holding a hundred at least, so
@@ -112,7 +112,7 @@ def stored(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     writer = df.write.option("parquet.page.size.row.check.min", 1) if large_rows else df.write
-    writer.parquet(path)
+    writer.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

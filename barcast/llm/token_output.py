@@ -103,7 +103,7 @@ def write_training_order(
     and empty texts are ``end_id`` alone, repeated rows are written each, and an empty table writes no rows.
     """
     ship_code()
-    sequences = stored(cut_sequences(docs, vocabulary, length, end_id), "sequences")
+    sequences = stored(cut_sequences(docs, vocabulary, length, end_id), "sequences", compression="zstd")
     counts = dict(sequences.groupBy("task").count().collect())
     total = sum(counts.values())
     before = np.zeros(max(counts, default=0) + 1, np.int64)
@@ -117,11 +117,13 @@ def write_training_order(
     placed = sequences.select(slot("task", "number").alias("slot"), "n_tokens", "doc_ids", "ids")
     placed = placed.withColumn("shard", F.expr(f"int(slot div {per_shard})"))
     placed = placed.repartitionById(max(1, -(-total // per_shard)), "shard").sortWithinPartitions("shard", "slot")
-    placed.write.partitionBy("shard").parquet(path)
+    placed.write.partitionBy("shard").parquet(path, compression="zstd")
     return total
 
 
-def read_training_order(spark: SparkSession, path: str, start: int = 0, per_shard: int = 2048) -> DataFrame:
-    """The written sequences from slot ``start`` on; earlier shards aren't opened."""
-    schema = "slot bigint, n_tokens int, doc_ids array<bigint>, ids binary, shard int"
+def read_training_order(
+    spark: SparkSession, path: str, start: int = 0, per_shard: int = 2048, id_type: str = "bigint"
+) -> DataFrame:
+    """The written sequences from slot ``start`` on; earlier shards aren't opened. ``id_type`` is that of the documents' ids."""
+    schema = f"slot bigint, n_tokens int, doc_ids array<{id_type}>, ids binary, shard int"
     return spark.read.schema(schema).parquet(path).where((F.col("shard") >= start // per_shard) & (F.col("slot") >= start))

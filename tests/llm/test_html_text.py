@@ -38,9 +38,19 @@ def test_short_paragraphs_in_divisions_of_their_own():
     assert main_text(page).splitlines() == [LONG.strip(), "Short one.", LONG.strip()]
 
 
+def test_named_lists_and_paragraphs_inside_an_article():
+    page = f"""<article><ul class="menu"><li>Home<ul><li>Deep</ul><li>Shop</ul><p class="advertisement">Buy this<p>{LONG}</p>
+    <ul><li>One point</ul><ol class="comment-list"><li><p>First!</p></li></ol><p>The end.</p><section id="comments-section"><p>{LONG}</section></article>"""
+    assert main_text(page).splitlines() == [LONG.strip(), "One point", "The end."]
+
+
+def test_short_page():
+    assert main_text("<nav><a href=x>Home</a></nav><h1>A title</h1><p>One short sentence.</p>") == "A title\nOne short sentence."
+
+
 def test_odd_pages(spark):
     pages = ["", None, "no markup", "<p>open <b", "<!-- never closed <p>x", "<" * 50000, "<article>" + "<div>" * 3000 + "deep", PAGE]
     rows = [(i, None if i else "u", p, "clash") for i, p in enumerate(pages)]
     got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")).collect()}
-    assert got[0] == got[1] == got[4] == "" and got[6] == "deep" and got[7] == main_text(PAGE) and len(got) == len(pages)
+    assert got[0] == got[1] == got[4] == "" and got[2] == "no markup" and got[6] == "deep" and got[7] == main_text(PAGE) and len(got) == len(pages)
     assert main_texts(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0

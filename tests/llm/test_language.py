@@ -29,3 +29,12 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "words", None)], "doc_id bigint, text string, lang string")
     assert identify(docs, fit(docs)).first().lang_pred == "und"
     assert identify(docs.limit(0), fit(docs)).count() == 0
+
+
+def test_signs_and_fractions_are_no_letters():
+    import pyarrow as pa
+
+    from barcast.llm.language import predict, train
+
+    model = train(["the sea was calm"] * 4 + ["la mer est calme"] * 4, ["en"] * 4 + ["fr"] * 4)
+    assert predict(pa.array(["½ ① 2²", "_ 7 !", "a"]), model)[0][:2] == ["und", "und"]
