@@ -18,17 +18,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(score("text") < 0.5)
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the ids in ``dropped``; they are written first, so few of them leave the texts where they are."""
+    ids = stored(dropped.select("doc_id").distinct(), "dropped-ids")
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
     groups = near_dedup.near_duplicates(docs, words=5, percent=80)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, groups.where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents of whose words less than 5 % lie in benchmark passages."""
     hits = decontamination.benchmark_hits(docs, table(spark, folder, "benchmark"))
-    bad = hits.where(decontamination.is_contaminated(5)).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, hits.where(decontamination.is_contaminated(5)))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
