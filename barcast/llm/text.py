@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from contextlib import contextmanager
 
@@ -73,6 +74,14 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: idle Python workers stay beside the busy ones of later jobs."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def passes(column: pa.Array, size: int = PASS_BYTES):
     """Split a text column into (first row, slice) of about ``size`` bytes each, never inside a row."""
     _, offsets = text_buffers(column)
@@ -81,6 +90,7 @@ def passes(column: pa.Array, size: int = PASS_BYTES):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
         yield start, column.slice(start, end - start)
         start = end
+    release_memory()
 
 
 def hash_words(column: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
