@@ -15,8 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.text import ALPHANUMERIC, arrow_batches_of, hash_words, passes, stored
-from barcast.session import ship_code
+from barcast.llm.text import ALPHANUMERIC, arrow_batches_of, hash_words, passes, prepare_python, stored
 
 BLOCK_CHARS = 4_000_000
 SHARD_BYTES = 4 << 20
@@ -143,7 +142,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, near
     empty benchmark matches nothing. Rows that repeat an id get a row each. An item without an id counts
     as a hit but isn't listed. Columns other than the named ones are ignored.
     """
-    ship_code()
+    prepare_python(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     id_type, item_type = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
     index = stored(docs.mapInArrow(_build, f"{_INDEX}, doc_ids array<{id_type}>"), "postings", large_rows=True)

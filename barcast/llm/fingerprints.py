@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.text import mixed
-from barcast.session import ship_code
+from barcast.llm.text import mixed, prepare_python
 
 PRIMES = (2147483629, 2147483587)
 BASES = (911382323, 972663749)
@@ -211,7 +210,7 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     text's and to the next document's. A null text is empty; two empty texts are alike. Documents without
     an id come first; rows that share an id are ordered by their text. Other columns are ignored.
     """
-    ship_code()
+    prepare_python(docs.sparkSession)
     kinds = [("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_text", pa.string()), ("fingerprint", pa.string())]
     schema = pa.schema([*kinds, ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())])
 

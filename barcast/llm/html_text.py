@@ -15,8 +15,7 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barcast.llm.text import passes
-from barcast.session import ship_code
+from barcast.llm.text import passes, prepare_python
 
 #: Comments, elements whose content is no text, and tags with quoted attributes; a page may end inside any.
 _MARKUP = re.compile(
@@ -175,7 +174,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and blocks are joined
     by line feeds. Null and empty pages, and pages without main text, have an empty text.
     """
-    ship_code()
+    prepare_python(pages.sparkSession)
     pages = pages.select("page_id", "url", "html")
 
     def run(batches):

@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.text import passes, text_buffers
-from barcast.session import ship_code
+from barcast.llm.text import passes, prepare_python, text_buffers
 
 WINDOW, EMBEDDING, FILTERS, WIDTHS = 256, 8, 8, (2, 3, 4)
 #: Places in a window where every filter fits.
@@ -152,7 +151,7 @@ def identify(docs: DataFrame, model: ByteNetwork) -> DataFrame:
 
     Texts that are null or have no letter are ``und`` with a score of 0.
     """
-    ship_code()
+    prepare_python(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     # Tasks may lack this package, so only plain values are broadcast.
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vars(model).values()))

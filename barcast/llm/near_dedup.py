@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.components import connected_components
-from barcast.llm.text import SPACED, hash_words, mixed, passes, stored
-from barcast.session import ship_code
+from barcast.llm.text import SPACED, hash_words, mixed, passes, prepare_python, stored
 
 #: Independent trees. A pair at the threshold shares one tree's leaf with a probability of at least 0.26.
 TREES = 16
@@ -267,7 +266,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     row with a null id belongs to its component but never names it unless all its ids are null.
     Columns other than the two are ignored.
     """
-    ship_code()
+    prepare_python(docs.sparkSession)
     docs = docs.select("doc_id", F.xxhash64("text").alias("content"), F.hash("text").alias("check"), "text")
     id_type = dict(docs.dtypes)["doc_id"]
     arrow_id = pa.string() if id_type == "string" else pa.int32() if id_type == "int" else pa.int64()

@@ -20,9 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.text import mixed, passes, stored
+from barcast.llm.text import mixed, passes, prepare_python, stored
 from barcast.llm.tokens import Encoder
-from barcast.session import ship_code
 
 SHARD_TOKENS = 2_000_000
 #: Terms of a seed that are looked up, and BM25's saturation and length settings.
@@ -227,7 +226,7 @@ def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int], window: int =
     pieces fill their sequence from offset 0 without gaps. Rows that repeat an id are packed each on
     its own, null ids are carried along, and other columns are ignored.
     """
-    ship_code()
+    prepare_python(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     size = max(end_id, *vocabulary.values()) + 1
     kind = "<u2" if size <= 1 << 16 else "<u4"

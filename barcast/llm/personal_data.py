@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.text import passes, stored
-from barcast.session import ship_code
+from barcast.llm.text import passes, prepare_python, stored
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -189,7 +188,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     exclusive, in order. ``base`` has the fixed formats, ``spans`` also what the bootstrap found. Null and
     empty texts have none. Repeated rows each get the same spans. Other columns are ignored.
     """
-    ship_code()
+    prepare_python(docs.sparkSession)
     scanned, added = _found(docs)
     base = F.transform(F.filter("spans", lambda s: s["rank"] >= 0), lambda s: F.struct(s["rank"], s["start"], s["end"]))
     same = F.col("s.doc_id").eqNullSafe(F.col("a.doc_id")) & (F.col("s.content") == F.col("a.content"))
@@ -214,7 +213,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     Only what the bootstrap added is joined to the documents; the fixed formats are found again in place.
     """
-    ship_code()
+    prepare_python(docs.sparkSession)
     _, added = _found(docs)
     added = added.select(F.col("doc_id").alias("_doc"), F.col("content").alias("_content"), "added")
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_content"))

@@ -10,10 +10,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.session import scratch_path
+from barcast.session import scratch_path, ship_code
 
 #: Bytes of text that one NumPy pass works on; a longer single text is still taken whole.
 PASS_BYTES = 1 << 20
+#: Most bytes of rows that a task sends to Python at once; a longer single row is still sent whole.
+BATCH_BYTES = 4 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -126,6 +128,18 @@ def stored(df: DataFrame, name: str, large_rows: bool = False, compression: str
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def prepare_python(spark: SparkSession) -> None:
+    """Ready the session for Python functions over texts.
+
+    Workers get this package's code, and batches are limited by their bytes unless the session sets its own
+    limit: ten thousand long rows at once would fill an executor's memory on both sides of the pipe.
+    """
+    ship_code()
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if name not in spark.conf.getAll:
+        spark.conf.set(name, str(BATCH_BYTES))
+
+
 @contextmanager
 def arrow_batches_of(spark: SparkSession, rows: int):
     """Send at most ``rows`` rows at once to Python in jobs run inside: for tables whose rows are large."""

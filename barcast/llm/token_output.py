@@ -15,9 +15,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.llm.text import mixed, passes, stored
+from barcast.llm.text import mixed, passes, prepare_python, stored
 from barcast.llm.tokens import Encoder
-from barcast.session import ship_code
 
 ROUNDS = 6
 
@@ -102,7 +101,7 @@ def write_training_order(
     A shard is one Parquet file of equally long rows (slot, n_tokens, doc_ids, ids) in ``path/shard=k``. Null
     and empty texts are ``end_id`` alone, repeated rows are written each, and an empty table writes no rows.
     """
-    ship_code()
+    prepare_python(docs.sparkSession)
     sequences = stored(cut_sequences(docs, vocabulary, length, end_id), "sequences", compression="zstd")
     counts = dict(sequences.groupBy("task").count().collect())
     total = sum(counts.values())

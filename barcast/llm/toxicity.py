@@ -16,8 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.llm.text import ALPHANUMERIC, passes, text_buffers
-from barcast.session import ship_code
+from barcast.llm.text import ALPHANUMERIC, passes, prepare_python, text_buffers
 
 BUCKETS, DIMENSIONS, LENGTHS = 1 << 18, 8, (3, 4, 5, 6)
 
@@ -158,7 +157,7 @@ def scorer(spark: SparkSession, model: SubwordModel):
 
     Null and empty texts, and texts without words, get the score of a text without any known subword.
     """
-    ship_code()
+    prepare_python(spark)
     shared = spark.sparkContext.broadcast((model.weights(), float(model.bias[1] - model.bias[0])))
 
     @F.arrow_udf("double")
