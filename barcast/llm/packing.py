@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.text import mixed, passes, prepare_python, stored
+from barcast.llm.text import mixed, passes, prepare_python, release_memory, stored
 from barcast.llm.tokens import Encoder
 
 SHARD_TOKENS = 2_000_000
@@ -49,7 +49,9 @@ class Corpus:
 
 def distinct_terms(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each document's distinct ids in ascending order, as (documents, ids, counts)."""
-    keys = np.sort((np.repeat(np.arange(len(offsets) - 1, dtype=np.int64), np.diff(offsets)) << 32) | ids)
+    keys = np.repeat(np.arange(len(offsets) - 1, dtype=np.int64) << 32, np.diff(offsets))
+    keys |= ids
+    keys.sort()
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
     return keys[first] >> 32, keys[first] & 0xFFFFFFFF, np.diff(np.append(first, len(keys)))
 
@@ -103,42 +105,40 @@ class Bm25Index:
         return np.bincount(docs, np.concatenate([self._scores[s] for s in spans]), self.n)
 
 
-def pack(ids: np.ndarray, offsets: np.ndarray, window: int, corpus: Corpus) -> list[tuple[int, int, int, int, int]]:
+def pack(ids: np.ndarray, offsets: np.ndarray, window: int, corpus: Corpus) -> np.ndarray:
     """Pieces (document, start, length, sequence, offset) that hold every id of a shard once."""
     lengths = np.diff(offsets)
-    pieces, sequence = [], 0
-    start = np.zeros(len(lengths), np.int64)
-    for doc in np.flatnonzero(lengths >= window):
-        for _ in range(int(lengths[doc] // window)):
-            pieces.append((int(doc), int(start[doc]), window, sequence, 0))
-            start[doc] += window
-            sequence += 1
+    whole = lengths // window
+    docs = np.repeat(np.arange(len(lengths)), whole)
+    sequence = len(docs)
+    nth = np.arange(sequence) - np.repeat(np.cumsum(whole) - whole, whole)
+    pieces = [np.stack([docs, nth * window, np.full(sequence, window), np.arange(sequence), np.zeros(sequence, np.int64)], 1)]
+    start = whole * window
     left = lengths - start
+
+    def fill(docs: np.ndarray, filled: int) -> int:
+        """Add what fits of each document in turn; returns how full the window is then."""
+        ends = np.minimum(filled + np.cumsum(left[docs]), window)
+        taken = np.diff(ends, prepend=filled)
+        pieces.append(np.stack([docs, start[docs], taken, np.full(len(docs), sequence), ends - taken], 1)[taken > 0])
+        start[docs] += taken
+        left[docs] -= taken
+        return int(ends[-1])
+
     index = Bm25Index(ids, offsets, corpus)
     for seed in np.argsort(-left, kind="stable"):
         if not left[seed]:
             continue
-        filled = 0
-        scores, wanted = None, [seed]
-        while wanted is not None:
-            for doc in wanted:
-                take = int(min(left[doc], window - filled))
-                if take:
-                    pieces.append((int(doc), int(start[doc]), take, sequence, filled))
-                    start[doc] += take
-                    left[doc] -= take
-                    filled += take
-                if filled == window:
-                    break
-            if filled == window:
-                break
-            scores = index.scores(seed) if scores is None else scores
-            unused = np.flatnonzero(left)
-            few = len(unused) > 64
-            best = unused[np.argpartition(-scores[unused], 32)[:32]] if few else unused
-            wanted = best[np.argsort(-scores[best], kind="stable")] if len(unused) else None
+        room = window - fill(np.array([seed]), 0)
+        unused = np.flatnonzero(left)
+        if len(unused):
+            scores = -index.scores(seed)[unused]
+            if len(unused) > room:  # each has an id at least, so no more of them can fit
+                best = np.argpartition(scores, room - 1)[:room]
+                unused, scores = unused[best], scores[best]
+            fill(unused[np.argsort(scores, kind="stable")], window - room)
         sequence += 1
-    return pieces
+    return np.concatenate(pieces)
 
 
 def _id_lists(column: pa.Array, kind: str):
@@ -239,7 +239,7 @@ def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int], window: int =
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def shard_rows(doc_ids, ids, offsets, first):
-        pieces = np.array(pack(ids, offsets, window, Corpus(*corpus.value)), np.int64).reshape(-1, 5)
+        pieces = pack(ids, offsets, window, Corpus(*corpus.value))
         doc, start, length, sequence, offset = pieces.T
         begin = offsets[doc] + start
         raw = [ids[a : a + n].astype("<u4").tobytes() for a, n in zip(begin, length, strict=True)]
@@ -259,6 +259,7 @@ def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int], window: int =
             ids = pa.concat_arrays(held)
             first += yield from shard_rows(ids, np.concatenate(parts), np.array(ends), first)
             held, parts, ends = [], [], [0]
+            release_memory()
 
         for batch in batches:
             for row, ids, offsets in _id_lists(batch.column(1), kind):

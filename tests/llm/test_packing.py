@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from barcast.llm import packing
@@ -74,3 +75,15 @@ def test_related_documents_meet_from_far_apart(spark, monkeypatch):
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert pack_documents(spark.createDataFrame([], SCHEMA), read_vocabulary(path)).count() == 0
+
+
+def test_many_short_documents_fill_windows():
+    n, window = 50_000, 2048
+    ids = np.arange(n, dtype=np.uint32) % 7
+    corpus = packing.Corpus(n, n, np.bincount(ids, minlength=8))
+    pieces = packing.pack(ids, np.arange(n + 1), window, corpus)
+    assert sorted(pieces[:, 0]) == list(range(n)) and set(pieces[:, 2]) == {1}
+    fills = np.bincount(pieces[:, 3])
+    assert (fills[:-1] == window).all() and fills[-1] == n % window
+    whole = pieces[np.lexsort((pieces[:, 4], pieces[:, 3]))]
+    assert (whole[:, 4] == np.arange(n) % window).all()
