@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.constants import HORIZONS
+from barcast.functions.series import by_ticker
+from barcast.operators.indicators import forward_targets
 from barcast.operators.report import signal_label
 from barcast.operators.scoring import StoredModel, predictions
 from barcast.plans.features import complete_inputs
@@ -56,3 +61,28 @@ SIGNAL_SCHEMA = (
     "horizon string, split string, signal string, rows bigint, tickers bigint, mean_pred double, "
     "mean_return double, up_share double, all_mean_return double"
 )
+
+
+def forecast_outcomes(forecasts: DataFrame, bars: DataFrame, horizons: Sequence[str]) -> DataFrame:
+    """What became of each forecast: one row per row of ``forecasts`` and horizon.
+
+    ``forecasts(ticker, start_date, pred_<horizon>...)`` has one row per ticker. The outcome is the return over the
+    horizon's number of bars after the ticker's bar of ``start_date``; it is null while those bars are missing, and
+    ``error`` and ``direction_right`` are null without a prediction or an outcome.
+    """
+    counts = {h: HORIZONS[h] for h in horizons}
+    seen = forward_targets(bars.select("ticker", "date", "close"), counts)
+    seen = seen.withColumns({f"date_{h}": F.lead("date", n).over(by_ticker()) for h, n in counts.items()})
+    seen = seen.withColumnRenamed("date", "start_date").drop("close")
+    made = forecasts.select("ticker", "start_date", *[f"pred_{h}" for h in horizons])
+    fields = {"pred": "pred", "outcome_date": "date", "actual": "target"}
+    each = [F.struct(F.lit(h).alias("horizon"), *[F.col(f"{c}_{h}").alias(name) for name, c in fields.items()]) for h in horizons]
+    rows = made.join(seen, ["ticker", "start_date"], "left").select("ticker", "start_date", F.inline(F.array(*each)))
+    return rows.select(
+        "ticker",
+        "horizon",
+        "start_date",
+        *fields,
+        (F.col("pred") - F.col("actual")).alias("error"),
+        ((F.col("pred") > 0) == (F.col("actual") > 0)).alias("direction_right"),
+    )

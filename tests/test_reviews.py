@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from barcast.constants import FEATURE_COLUMNS, HORIZONS, INPUT_COLUMNS
-from barcast.operators.backtest import signal_backtest
+from barcast.operators.backtest import forecast_outcomes, signal_backtest
 from barcast.operators.importance import input_importance
 from barcast.operators.report import weekday_gaps
 from barcast.operators.scoring import StoredModel
@@ -162,3 +162,30 @@ def test_candidates_are_stored_beside_the_present_models(spark, data_dir, tmp_pa
         assert row["stored_valid_rmse"] == pytest.approx(stored[horizon]["valid_rmse"]) and row["test_rows"] == stored[horizon]["test_rows"]
         assert row["replace"] == (row["fresh_valid_rmse"] < row["stored_valid_rmse"])
     assert set(HORIZONS) > set(got)
+
+
+def test_outcomes_follow_the_bars_after_each_forecast(spark):
+    day = lambda i: dt.date(2024, 1, 1) + dt.timedelta(days=2 * i)
+    bars = [("A", day(i), 100.0 + i * i) for i in range(8)] + [("B", day(0), 10.0), ("B", day(1), None), ("B", day(3), 8.0)]
+    made = [("A", day(1), 0.5, -0.1), ("A2", day(0), 0.1, 0.1), ("B", day(0), 0.2, 0.2), ("C", day(0), None, None)]
+    made += [("D", day(0), None, 0.3)]
+    bars += [("D", day(0), 4.0), ("D", day(5), 5.0)]
+    forecasts = spark.createDataFrame(made, "ticker string, start_date date, pred_day double, pred_week double")
+    rows = forecast_outcomes(forecasts, spark.createDataFrame(bars, "ticker string, date date, close double"), ["day", "week"]).collect()
+    got = {(r["ticker"], r["horizon"]): tuple(r)[2:] for r in rows}
+    assert len(rows) == len(got) == 10
+    assert got["A", "day"] == (day(1), 0.5, day(2), pytest.approx(104 / 101 - 1), pytest.approx(0.5 - 104 / 101 + 1), True)
+    assert got["A", "week"] == (day(1), -0.1, day(6), pytest.approx(136 / 101 - 1), pytest.approx(-0.1 - 136 / 101 + 1), False)
+    assert got["A2", "day"] == (day(0), 0.1, None, None, None, None)
+    assert got["B", "day"] == (day(0), 0.2, day(1), None, None, None)
+    assert got["D", "day"] == (day(0), None, day(5), 0.25, None, None)
+
+
+def test_forecasts_from_all_files_have_no_outcome_yet(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    made = {r["ticker"]: r for r in jobs.forecast_latest(spark, folder).collect()}
+    got = reviews.forecast_outcomes(spark, folder, hours=0).collect()
+    assert len(got) == 3 * len(made) and all(r["actual"] is None and r["outcome_date"] is None for r in got)
+    assert all((str(r["start_date"]), r["pred"]) == (made[r["ticker"]]["start_date"], made[r["ticker"]][f"pred_{r['horizon']}"]) for r in got)
+    assert any(r["actual"] is not None for r in reviews.forecast_outcomes(spark, folder).collect())
+    assert reviews.forecast_outcomes(spark, folder, as_of=dt.datetime(1999, 1, 1)).count() == 0
