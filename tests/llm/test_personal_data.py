@@ -3,6 +3,7 @@
 import random
 import re
 
+from barcast.llm.queries import personal_data_spans
 from barcast.llm.personal_data import KINDS, find_personal_data, format_spans, redact, redact_personal_data
 
 PLAIN = {
@@ -62,3 +63,10 @@ def test_identifiers_behind_patterns_learnt_from_found_ones(spark):
 
 def test_redact_overlaps():
     assert redact("mail a@b.cd or 10.0.0.1!", [(3, 15, 20)]) == "mail [email] or [ip]!"
+
+
+def test_counts_are_per_kind(spark, tmp_path):
+    rows = [(1, "a@b.org, c@d.org, 10.0.0.1 and 4111 1111 1111 1111"), (2, "+49 30 55501234 or 10.0.0.2, 10.0.0.3"), (3, None)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = personal_data_spans(spark, str(tmp_path)).select("doc_id", *[f"n_{k}" for k in KINDS]).collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 1, 1, 0), (2, 0, 2, 0, 1), (3, 0, 0, 0, 0)]
