@@ -9,7 +9,7 @@ import pytest
 
 from barcast.constants import INPUT_COLUMNS
 from barcast.operators.indicators import add_macd, window_indicators
-from barcast.plans.features import build_features
+from barcast.plans.features import build_features, indicator_table, latest_features
 
 BAR_SCHEMA = "ticker string, date date, open double, high double, low double, close double, volume double"
 
@@ -102,6 +102,15 @@ def test_tickers_do_not_affect_each_other(spark):
     assert alone == together
 
 
+def test_one_pass_per_ticker_gives_all_indicators(spark):
+    bars = _bars(spark, range(1, 260)).unionByName(_bars(spark, [3, 4], ticker="B"))
+    table = indicator_table(bars, {"day": 1}, positions=True)
+    assert "Window" not in table._jdf.queryExecution().toString()  # sliding frames would take each bar up to 200 times
+    latest = {r.ticker: r for r in latest_features(bars).collect()}
+    assert latest == {r.ticker: r for r in table.drop("target_day").where("is_last").collect()}
+    assert [(latest[t].bar_no, latest[t].bars) for t in "TB"] == [(259, 259), (2, 2)]
+
+
 def _ratio(a, b):
     """a / b, or None where either is missing or b is zero."""
     return None if a is None or b is None or b == 0 else a / b
