@@ -95,6 +95,25 @@ def test_distributed_training_learns_planted_signal(spark):
     assert all(np.array_equal(a, b) for a, b in zip(first.model.weights, again.model.weights))
 
 
+def test_training_keeps_no_second_copy_of_its_rows(spark):
+    import os
+    from urllib.parse import urlparse
+
+    from barcast.operators.training import TrainConfig, train_horizon
+
+    frame = spark.range(300).selectExpr(
+        "'T' AS ticker",
+        "date_add(DATE'2020-01-01', int(id)) AS date",
+        "'train' AS split",
+        "id % 7 / 7D AS target_day",
+        *[f"double(id % {i + 2}) AS {c}" for i, c in enumerate(INPUT_COLUMNS)],
+    )
+    kept = urlparse(spark.sparkContext.getCheckpointDir()).path
+    before = {d for d, _, _ in os.walk(kept)}
+    assert train_horizon(frame, "day", TrainConfig(max_epochs=1)).train_rows == 300
+    assert {d for d, _, _ in os.walk(kept)} == before
+
+
 def test_combined_scoring_matches_single_models(spark):
     from barcast.operators.scoring import predictions
 
