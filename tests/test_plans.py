@@ -25,9 +25,9 @@ def _plan(df) -> str:
 
 def test_feature_plan_shuffles_by_ticker_only_and_has_no_row_udf(spark):
     plan = _plan(build_features(_bars(spark)))
-    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(ticker") == 2
-    python = next(line for line in plan.splitlines() if "FlatMapGroupsInPandas" in line)
-    assert "return_1d" not in python  # only the bars' own columns go to Python
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(ticker") == 1
+    python = next(line for line in plan.splitlines() if "FlatMapGroupsInArrow" in line)
+    assert "return_1d" not in python.split("compute(", 1)[1].split(")")[0]  # only the bars' own columns go to Python
     assert "BatchEvalPython" not in plan
     for line in plan.splitlines():
         if "Window [" in line:
