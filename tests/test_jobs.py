@@ -47,3 +47,9 @@ def test_signals_follow_each_request(spark, data_dir):
         if "month" in names or names in (["day"], ["week"]):
             want = report[r["ticker"]]["pred_month" if "month" in names else f"pred_{names[0]}"]
             assert r["score"] == want or abs(r["score"] - want) < 1e-12
+
+
+def test_standardized_rows_compute_the_indicators_once(spark, data_dir):
+    got = jobs.standardized_rows(spark, os.path.join(data_dir, "sf0.001"), "day")
+    assert "FlatMapGroupsInArrow" not in got._jdf.queryExecution().executedPlan().toString()
+    assert not got.isEmpty()
