@@ -114,6 +114,22 @@ def test_training_keeps_no_second_copy_of_its_rows(spark):
     assert {d for d, _, _ in os.walk(kept)} == before
 
 
+def test_a_shard_is_kept_in_blocks_with_every_row(spark):
+    from test_reviews import made_up_frame
+
+    from barcast.operators.dataset import fit_scaler, standardized_rows
+    from barcast.operators.training import TrainConfig, _shard_table
+
+    frame, _ = made_up_frame(spark)
+    scaler = fit_scaler(frame, "day")
+    blocks = _shard_table(frame, "day", scaler, TrainConfig())[0].collect()
+    want = [(r["y"], *r["x"]) for r in standardized_rows(frame, "day").where("split = 'train'").collect()]
+    x = np.concatenate([np.frombuffer(b["x"]) for b in blocks]).reshape(-1, len(INPUT_COLUMNS))
+    y = np.concatenate([np.frombuffer(b["y"]) for b in blocks])
+    assert len(blocks) == 1 and len(want) == scaler.rows > 1
+    assert sorted(map(tuple, np.column_stack([y, x]))) == sorted(want)
+
+
 def test_combined_scoring_matches_single_models(spark):
     from barcast.operators.scoring import predictions
 
