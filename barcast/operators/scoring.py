@@ -33,6 +33,9 @@ MODEL_SCHEMA = T.StructType(
     ]
 )
 
+#: Rows of one matrix product in scoring.
+BLOCK_ROWS = 256
+
 _RAW = {c: c.lower() for c in FEATURE_COLUMNS[:5]}
 
 
@@ -87,20 +90,24 @@ class StoredModel:
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Forward pass on raw (unscaled) inputs in the model's own order.
 
-        Each unit adds its bias and then its inputs one by one in input order, so a row's score is
-        the same whichever rows share its batch (a blocked matrix product may change the order).
+        Rows are scored in blocks of one size, so a row's score is the same whichever rows share its batch (the order
+        in which a matrix product adds up may depend on its size).
         """
         return self.predict_scaled((x - self.mean) / self.scale)
 
     def predict_scaled(self, a: np.ndarray) -> np.ndarray:
         """Forward pass on inputs that are standardised already."""
-        last = len(self.weights) - 1
-        for k, (w, b) in enumerate(zip(self.weights, self.biases)):
-            z = np.broadcast_to(b, (a.shape[0], b.shape[0])).copy()
-            for i in range(w.shape[0]):
-                z += a[:, i : i + 1] * w[i]
-            a = np.maximum(z, 0.0) if k < last else z
-        return a[:, 0]
+        out, last = np.empty(len(a)), len(self.weights) - 1
+        for start in range(0, len(a), BLOCK_ROWS):
+            rows = a[start : start + BLOCK_ROWS]
+            z = np.zeros((BLOCK_ROWS, a.shape[1]))
+            z[: len(rows)] = rows
+            for k, (w, b) in enumerate(zip(self.weights, self.biases)):
+                z = z @ w + b
+                if k < last:
+                    np.maximum(z, 0.0, out=z)
+            out[start : start + BLOCK_ROWS] = z[: len(rows), 0]
+        return out
 
 
 def read_models(models: DataFrame) -> dict[str, StoredModel]:

@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -26,6 +28,26 @@ def test_fixed_weight_model_scores_its_input(spark):
     assert all(abs(r["return_1d"] - r["p"]) < 1e-12 for r in got)
 
 
+def test_scoring_takes_little_more_than_its_matrix_products():
+    pick = np.random.default_rng(2)
+    state = NetState.initial((41, 32, 16, 1), 4)
+    model = StoredModel("day", "target_day", tuple(FEATURE_COLUMNS), np.zeros(41), np.ones(41), (41, 32, 16, 1),
+                        tuple(state.weights), tuple(state.biases))
+    x = pick.normal(size=(40_000, 41))
+
+    def seconds(f):
+        taken = []
+        for _ in range(5):
+            start = time.process_time()
+            f()
+            taken.append(time.process_time() - start)
+        return min(taken)
+
+    assert seconds(lambda: model.predict(x)) < 6 * seconds(lambda: [forward(state, x[i : i + 256]) for i in range(0, len(x), 256)])
+    some = pick.permutation(len(x))[:777]
+    assert np.array_equal(model.predict(x[some]), model.predict(x)[some])
+
+
 def test_model_table_check_codes(spark):
     good = _identity_model("return_1d").as_row()
     bad = dict(good, horizon="week", target_column="target_day", scale=[0.0] + good["scale"][1:])
