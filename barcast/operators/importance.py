@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.operators.dataset import INPUT_COLUMNS
@@ -14,6 +16,28 @@ from barcast.session import ship_code
 
 #: Stands for "no input held" among the positions of the held inputs.
 NONE_HELD = -1
+#: Rows worked on at a time.
+BLOCK_ROWS = 256
+
+
+def predictions_without_each(model: StoredModel, x: np.ndarray) -> Iterator[np.ndarray]:
+    """Predictions for standardised rows as they are, then with one input after the other at 0.
+
+    An input adds to the first layer only, so the sums over the inputs before and after it are kept and no input is
+    added up anew for each one that is held.
+    """
+    first, inputs = model.weights[0], x.T
+    after = np.zeros((len(inputs) + 1, first.shape[1], len(x)))
+    for i in reversed(range(len(inputs))):
+        after[i] = after[i + 1] + np.outer(first[i], inputs[i])
+    before = np.repeat(model.biases[0][:, None], len(x), axis=1)
+    for held in range(NONE_HELD, len(inputs)):
+        z = before + after[held + 1]
+        for w, b in zip(model.weights[1:], model.biases[1:]):
+            z = w.T @ np.maximum(z, 0.0) + b[:, None]
+        yield z[0]
+        if held != NONE_HELD:
+            before += np.outer(first[held], inputs[held])
 
 
 def input_importance(frame: DataFrame, models: dict[str, StoredModel]) -> DataFrame:
@@ -37,14 +61,14 @@ def input_importance(frame: DataFrame, models: dict[str, StoredModel]) -> DataFr
             for horizon, model in models.items():
                 y = rows[:, place[model.target_column]]
                 known = np.isfinite(y)
+                y = y[known]
                 scaled = (rows[known][:, order[horizon]] - model.mean) / model.scale
-                for held in range(NONE_HELD, scaled.shape[1]):
-                    x = scaled
-                    if held != NONE_HELD:
-                        x = scaled.copy()
-                        x[:, held] = 0.0
-                    off = y[known] - model.predict_scaled(x)
-                    found.append((horizon, held, int(known.sum()), float(off @ off)))
+                squares = np.zeros(scaled.shape[1] + 1)
+                for start in range(0, len(scaled), BLOCK_ROWS):
+                    block = slice(start, start + BLOCK_ROWS)
+                    off = [y[block] - p for p in predictions_without_each(model, scaled[block])]
+                    squares += [e @ e for e in off]
+                found += [(horizon, held, int(known.sum()), float(e)) for held, e in enumerate(squares, NONE_HELD)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*found), (pa.string(), pa.int32(), pa.int64(), pa.float64()))],
                 ["horizon", "held", "n", "squares"],
@@ -55,16 +79,14 @@ def input_importance(frame: DataFrame, models: dict[str, StoredModel]) -> DataFr
     if not models:
         return named.selectExpr("horizon", "feature", "0L AS rows", "double(null) AS base_rmse", "double(null) AS held_rmse")
     test = frame.where((F.col("split") == "test") & complete_inputs()).select(*columns)
-    sums = (
+    whole = F.max(F.when(F.col("held") == NONE_HELD, F.col("rmse"))).over(Window.partitionBy("horizon"))
+    errors_of = (
         test.mapInArrow(errors, "horizon string, held int, n bigint, squares double")
         .groupBy("horizon", "held")
-        .agg(F.sum("n").alias("n"), F.sum("squares").alias("squares"))
-        .select("horizon", "held", "n", F.sqrt(F.try_divide("squares", "n")).alias("rmse"))
+        .agg(F.sum("n").alias("rows"), F.sum("squares").alias("squares"))
+        .withColumn("rmse", F.sqrt(F.try_divide("squares", "rows")))
+        .select("horizon", "held", "rows", whole.alias("base_rmse"), F.col("rmse").alias("held_rmse"))
     )
-    base = sums.where(F.col("held") == NONE_HELD).select("horizon", F.col("n").alias("rows"), F.col("rmse").alias("base_rmse"))
-    held = sums.select("horizon", "held", F.col("rmse").alias("held_rmse"))
-    return (
-        named.join(base, "horizon", "left")
-        .join(held, ["horizon", "held"], "left")
-        .select("horizon", "feature", F.coalesce("rows", F.lit(0)).alias("rows"), "base_rmse", "held_rmse")
+    return named.join(errors_of, ["horizon", "held"], "left").select(
+        "horizon", "feature", F.coalesce("rows", F.lit(0)).alias("rows"), "base_rmse", "held_rmse"
     )

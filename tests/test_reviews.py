@@ -87,6 +87,12 @@ def test_importance_equals_scoring_each_row_with_an_input_held(spark):
         assert (r["base_rmse"], r["held_rmse"]) == pytest.approx((error(None), error(feature)))
 
 
+def test_importance_reads_the_test_rows_once(spark):
+    frame, _ = made_up_frame(spark)
+    report = input_importance(frame, {"day": made_up_model("day", 1)})
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_importance_without_test_rows(spark):
     frame, _ = made_up_frame(spark, 20)
     got = input_importance(frame.where("split = 'train'"), {"day": made_up_model("day", 1)}).collect()
