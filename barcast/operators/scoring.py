@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,6 +154,37 @@ def predictions(models: dict[str, StoredModel]) -> Column:
     return score(F.struct(*[F.col(c) for c in columns]))
 
 
+def judged_rows(frame: DataFrame, models: dict[str, StoredModel]) -> DataFrame:
+    """``split``, and a target ``y<i>`` and prediction ``p<i>`` of the i-th model, for every valid and test row.
+
+    ``frame`` is a modelling frame of rows with all inputs; a missing target is null. Training rows aren't scored: each
+    batch adds one row with their number ``n<i>`` that the i-th model can use, so one pass serves counts and errors.
+    """
+    from barcast.session import ship_code
+
+    ship_code()
+    columns = sorted({c for m in models.values() for c in m.input_columns()} | {m.target_column for m in models.values()})
+    place = {c: i for i, c in enumerate(columns)}
+    parts = [(m, place[m.target_column], [place[c] for c in m.input_columns()]) for m in models.values()]
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            split = batch["split"].to_numpy(zero_copy_only=False)
+            held = (split == "valid") | (split == "test")
+            rows = np.column_stack([batch[c].to_numpy(zero_copy_only=False) for c in columns]).astype("float64")
+            judged, trained = rows[held], rows[split == "train"]
+            cells = {"split": pa.array([*split[held], None], pa.string())}
+            for i, (model, target, inputs) in enumerate(parts):
+                found = {"y": judged[:, target], "p": model.predict(judged[:, inputs])}
+                absent = np.append(~np.isfinite(found["y"]), True)
+                cells[f"n{i}"] = pa.array([*[0] * len(judged), int(np.isfinite(trained[:, target]).sum())], pa.int64())
+                cells.update({f"{c}{i}": pa.array(np.append(v, 0.0), mask=absent) for c, v in found.items()})
+            yield pa.record_batch(cells)
+
+    schema = ", ".join(["split string", *[f"n{i} bigint, y{i} double, p{i} double" for i in range(len(models))]])
+    return frame.select("split", *columns).mapInArrow(judge, schema)
+
+
 def score_rows(features: DataFrame, model: StoredModel | None) -> DataFrame:
     """ticker, date and prediction for every bar whose 41 inputs are all present."""
     from barcast.plans.features import complete_inputs

@@ -93,6 +93,20 @@ def test_importance_reads_the_test_rows_once(spark):
     assert report._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
 
 
+def test_evaluation_reads_its_rows_once(spark):
+    frame, data = made_up_frame(spark)
+    models = {"day": made_up_model("day", 1), "week": made_up_model("week", 2)}
+    table = jobs.evaluation_table(frame, models)
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+    got = {r["horizon"]: r for r in table.collect()}
+    for k, (horizon, model) in enumerate(models.items()):
+        usable = [row for row in data if None not in row[5:] and row[3 + k] is not None]
+        assert got[horizon]["train_rows"] == sum(row[2] == "train" for row in usable)
+        off = [row[3 + k] - forward(model, dict(zip(INPUT_COLUMNS, row[5:]))) for row in usable if row[2] == "test"]
+        assert got[horizon]["test_rows"] == len(off)
+        assert got[horizon]["test_mae"] == pytest.approx(sum(map(abs, off)) / len(off))
+
+
 def test_importance_without_test_rows(spark):
     frame, _ = made_up_frame(spark, 20)
     got = input_importance(frame.where("split = 'train'"), {"day": made_up_model("day", 1)}).collect()
