@@ -202,3 +202,14 @@ def test_approx_load_summary_within_bounds(spark, data_dir, scale):
         exact_rank = q * n
         ranks = [i + 1 for i, c in enumerate(counts) if c == value]
         assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1.0, 0.01 * n) + 1
+
+
+def test_a_load_keeps_only_what_its_tables_need(spark):
+    files = spark.createDataFrame(
+        [(1, "prices/aaa.us.txt", dt.datetime(2025, 1, 2), 90, "Date,Open,High,Low,Close,Volume")], FILES_SCHEMA
+    )
+    texts = ["2024-01-02,1,2,1,2,10", "junk,1,2,1,2,10"]  # made up, the second without a real day
+    lines = spark.createDataFrame([(i, 1, i, text) for i, text in enumerate(texts, 2)], LINES_SCHEMA)
+    kept = bar_source.lines_to_keep(bar_source.plan_load(files, lines).lines)
+    assert not [c for c in kept.columns if c.startswith("raw_")]
+    assert {(r["line_no"], r["text"], r["date_text"]) for r in kept.collect()} == {(2, None, None), (3, texts[1], "junk")}
